@@ -464,18 +464,39 @@ REQUEST_VALIDATION_SQL = _with(TAGGED, _REQUEST_ROWS) + (
     "AND (r.ck IS NULL OR k.nc = r.ck)) > 0 AS runnable FROM req r JOIN run_requests p USING (request_id)"
 )
 
-DISCOVER_JOB_SQL = _with(
-    TAGGED,
-    FILTERED,
+_SUGGESTION_CTES = (
     INVENTORY,
     "p AS (SELECT i, CAST(CASE WHEN i < 6 THEN round(100.0 / 6, 2) ELSE round(100.0 - round(100.0 / 6, 2) * 5, 2) END "
     "AS DOUBLE) AS w FROM range(1, 7) t(i))",
     "pairs AS (SELECT indicator, requirement, round(100.0 / count(*) OVER (PARTITION BY indicator), 4)::DOUBLE AS rw "
     "FROM inventory)",
-) + (
-    "SELECT 'Pilar ' || p.i || ' - Ajustar nome' AS pillar, p.w AS pillar_weight, x.indicator, "
+    "suggestion AS (SELECT 'Pilar ' || p.i || ' - Ajustar nome' AS pillar, p.w AS pillar_weight, x.indicator, "
     "CASE WHEN x.indicator IS NOT NULL THEN 100.0::DOUBLE END AS indicator_weight, x.requirement, "
-    "x.rw AS requirement_weight FROM p LEFT JOIN pairs x ON p.i = 1"
+    "x.rw AS requirement_weight FROM p LEFT JOIN pairs x ON p.i = 1)",
+)
+
+DISCOVER_JOB_SQL = _with(TAGGED, FILTERED, *_SUGGESTION_CTES) + "SELECT * FROM suggestion"
+
+SCORE_WITH_SUGGESTED_WEIGHTS_SQL = _with(
+    TAGGED, FILTERED, *_SUGGESTION_CTES, "weights AS (SELECT * FROM suggestion)",
+    summary_cte(), reqs_cte(), inds_cte(), pillars_cte(),
+) + "SELECT * FROM pillars"
+
+UTC_DATE = "CAST(collected_at AT TIME ZONE 'UTC' AS DATE)"
+MONTH = f"CAST(date_trunc('month', {UTC_DATE}) AS DATE)"
+MONTHLY_CTES = (
+    f"tagged AS (SELECT *, {DIRECTORATE} AS directorate, {MONTH} AS month FROM assessments "
+    "WHERE collected_at IS NOT NULL)",
+    FILTERED, WEIGHTS, summary_cte(extra="month"), reqs_cte(extra="month"), inds_cte(extra="month"),
+    pillars_cte(extra="month"),
+)
+MONTHLY_PILLAR_SCORES_SQL = _with(*MONTHLY_CTES) + "SELECT * FROM pillars"
+
+PILLAR_SCORE_CHANGE_SQL = _with(*MONTHLY_CTES) + (
+    "SELECT month, release_train, squad, pillar, pillar_weight, pillar_score, "
+    "lag(month) OVER w AS previous_month, lag(pillar_score) OVER w AS previous_score, "
+    "pillar_score - lag(pillar_score) OVER w AS change FROM pillars "
+    "WINDOW w AS (PARTITION BY release_train, squad, pillar, pillar_weight ORDER BY month)"
 )
 
 INCREMENTAL_INGEST_SQL = INGEST_WORKBOOKS_SQL.replace(
@@ -492,7 +513,7 @@ STREAM_UNMAPPED_CODES_SQL = _with(LOOKUP) + (
 )
 
 DAILY_CHECK_COUNTS_SQL = (
-    f"SELECT CAST(to_timestamp(floor(epoch_us(collected_at) / 86400000000.0) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day, "
+    f"SELECT {UTC_DATE} AS day, "
     f"{MEASURE()} AS measure, count(*)::BIGINT AS rows, sum({VALUE()}) AS quantity FROM assessments "
     f"WHERE collected_at IS NOT NULL AND {MEASURE()} IS NOT NULL GROUP BY ALL"
 )
@@ -517,6 +538,9 @@ ORACLE_SQL: dict[str, str] = {
     "inventory_counts": INVENTORY_COUNTS_SQL,
     "equal_requirement_weights": EQUAL_REQUIREMENT_WEIGHTS_SQL,
     "discover_job": DISCOVER_JOB_SQL,
+    "score_with_suggested_weights": SCORE_WITH_SUGGESTED_WEIGHTS_SQL,
+    "monthly_pillar_scores": MONTHLY_PILLAR_SCORES_SQL,
+    "pillar_score_change": PILLAR_SCORE_CHANGE_SQL,
     "pillar_weight_split": PILLAR_WEIGHT_SPLIT_SQL,
     "header_check": HEADER_CHECK_SQL,
     "ingest_workbooks": INGEST_WORKBOOKS_SQL,

@@ -76,12 +76,12 @@ def _slice(partials: DataFrame, combos: DataFrame) -> DataFrame:
     return out
 
 
-_OFF = F.lit("\u0000off")
+_OFF = "\u0000off"
 
 
 def _combo_id(dir_key, comm_key):
     """Id of a filter combination; equal filters give equal ids."""
-    return F.xxhash64(F.coalesce(dir_key, _OFF), F.coalesce(comm_key, _OFF))
+    return F.xxhash64(F.coalesce(dir_key, F.lit(_OFF)), F.coalesce(comm_key, F.lit(_OFF)))
 
 
 def _with_combos(requests: DataFrame) -> DataFrame:
