@@ -81,10 +81,11 @@ def canonical_status(c: Column | str) -> Column:
     """One of PASSED, FAILED, PERCENTUAL OBTIDO, or null for anything else.
 
     Inner whitespace is not collapsed, so a double space inside the percentage
-    label does not match.
+    label does not match. Values already spelt exactly skip the trimming.
     """
-    s = F.upper(clean_text(c))
-    return F.when(s.isin(*MEASURES), s)
+    raw = _col(c)
+    s = F.upper(clean_text(raw))
+    return F.when(raw.isin(*MEASURES), raw).otherwise(F.when(s.isin(*MEASURES), s))
 
 
 def is_number(c: Column | str) -> Column:
@@ -108,17 +109,21 @@ def to_number(c: Column | str) -> Column:
 
 def file_name_of(path: Column | str) -> Column:
     """Text after the last '/' of a path, kept exactly (no decoding)."""
-    return F.regexp_extract(_col(path), r"([^/]*)\z", 1)
+    return F.substring_index(_col(path), "/", -1)
 
 
 def strip_extension(name: Column | str) -> Column:
     """Drop the last extension, unless its dot is the first character."""
-    return F.regexp_replace(_col(name), r"^(.+)\.[^.]*\z", "$1")
+    n = _col(name)
+    last_dot = F.length(n) - F.length(F.substring_index(n, ".", -1))
+    return F.when(last_dot > 1, F.left(n, last_dot - 1)).otherwise(n)
 
 
 def directorate_of_file(name: Column | str) -> Column:
     """Directorate of a file name: no extension, one repair suffix removed."""
-    return F.regexp_replace(strip_extension(name), REPAIRED_SUFFIX + r"\z", "")
+    stem = strip_extension(name)
+    cut = F.length(stem) - F.lit(len(REPAIRED_SUFFIX))
+    return F.when(stem.endswith(REPAIRED_SUFFIX), F.left(stem, cut)).otherwise(stem)
 
 
 def python_round_ratio(numerator: float, divisor: Column | str, digits: int) -> Column:

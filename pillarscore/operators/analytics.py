@@ -16,11 +16,13 @@ from pillarscore.functions import (
     PERCENT,
     UNIDENTIFIED_SQUAD,
     canonical_status,
+    clean_text,
     is_number,
     normalize_text,
     to_number,
 )
 from pillarscore.operators.ranking import top_per_group
+from pillarscore.operators.repair import is_unidentified
 from pillarscore.operators.scoring import (
     PILLAR_KEYS,
     SUMMARY_KEYS,
@@ -116,9 +118,13 @@ def requirement_pass_rates(summary: DataFrame) -> DataFrame:
 
 
 def identified(rows: DataFrame) -> DataFrame:
-    """Rows whose team and release train are both known (matching form)."""
-    squad = normalize_text("squad")
-    return rows.where((squad != "") & (squad != UNIDENTIFIED_SQUAD) & (normalize_text("release_train") != ""))
+    """Rows whose team and release train are both known (matching form).
+
+    A value normalises to '' exactly when it is blank, which trimming tells
+    without the whitespace regex.
+    """
+    known = (clean_text("squad") != "") & ~is_unidentified("squad") & (clean_text("release_train") != "")
+    return rows.where(known)
 
 
 def team_app_inventory(rows: DataFrame) -> DataFrame:

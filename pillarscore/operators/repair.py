@@ -43,26 +43,41 @@ def prepare_code_map(code_map: DataFrame) -> DataFrame:
 
 
 def is_unidentified(squad: Column | str = "squad") -> Column:
-    return normalize_text(squad) == F.lit(UNIDENTIFIED_SQUAD)
+    """Squad in matching form equals the unidentified marker.
+
+    The marker's last word must appear in the upper-cased text, a cheap test
+    that lets most rows skip the whitespace normalisation.
+    """
+    c = F.col(squad) if isinstance(squad, str) else squad
+    marker_word = UNIDENTIFIED_SQUAD.rsplit(" ", 1)[-1]
+    return F.coalesce(
+        F.when(F.upper(c).contains(marker_word), normalize_text(c) == F.lit(UNIDENTIFIED_SQUAD)), F.lit(False)
+    )
 
 
 def with_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """Rows with ``_unidentified``, ``_key`` and the lookup's targets attached.
 
-    The lookup is unique per key, so the left join keeps the row count. It is
-    broadcast when its size is proven small; otherwise the shuffle join keys
-    on the code itself (never on a null stand-in), which spreads identified
-    rows over all partitions.
+    Only unidentified rows can be repaired, so only they normalise their code
+    and only they can match (``_candidate`` is part of the join key). Other
+    rows keep their raw code as key, which spreads them over all partitions
+    if the lookup is too large to broadcast and the join shuffles. The lookup
+    is unique per key, so the left join keeps the row count.
     """
     dim = lookup.select(
+        F.lit(True).alias("_candidate"),
         F.col("app_code").alias("_key"),
         F.col("squad").alias("_map_squad"),
         F.col("release_train").alias("_map_release_train"),
     )
-    keyed = rows.withColumns(
-        {"_unidentified": is_unidentified("squad"), "_key": normalize_text("app_code")}
+    unidentified = is_unidentified("squad")
+    keyed = rows.withColumn("_unidentified", unidentified).withColumns(
+        {
+            "_candidate": F.col("_unidentified"),
+            "_key": F.when(F.col("_unidentified"), normalize_text("app_code")).otherwise(F.col("app_code")),
+        }
     )
-    return keyed.join(sized_broadcast(dim), "_key", "left")
+    return keyed.join(sized_broadcast(dim), ["_candidate", "_key"], "left").drop("_candidate")
 
 
 def repair_rows(rows: DataFrame, lookup: DataFrame) -> DataFrame:

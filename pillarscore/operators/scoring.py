@@ -66,7 +66,9 @@ def matches_argument(value: Column, argument: str | None) -> Column | None:
     """
     if argument is None or argument == "":
         return None
-    return normalize_text(value) == normalize_text(F.lit(argument))
+    target = normalize_text(F.lit(argument))
+    # A value spelt exactly like the normalised target needs no normalising.
+    return F.when(value == target, F.lit(True)).otherwise(normalize_text(value) == target)
 
 
 def filter_rows(
