@@ -132,14 +132,38 @@ def stale_code_map_entries(assessments: DataFrame, lookup: DataFrame) -> DataFra
 
 
 def suggest_code_map(assessments: DataFrame, lookup: DataFrame) -> DataFrame:
-    keyed = assessments.select("squad", "release_train", normalize_text("app_code").alias("_code"))
+    """Proposed entries for unresolved codes from the data's own owners.
+
+    One grouped count over the rows, by code, cleaned team and whether the
+    row is identified or unidentified, feeds both sides: the unresolved rows
+    per code and the most frequent owner among identified rows.
+    """
+    kind = F.when(is_unidentified("squad"), F.lit("u")).when(
+        (clean_text("squad") != "") & (clean_text("release_train") != ""), F.lit("i")
+    )
+    counts = (
+        assessments.select(
+            normalize_text("app_code").alias("_code"),
+            clean_text("squad").alias("_squad"),
+            clean_text("release_train").alias("_train"),
+            kind.alias("_kind"),
+        )
+        .where(F.col("_kind").isNotNull() & (F.col("_code") != ""))
+        .groupBy("_code", "_squad", "_train", "_kind")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .checkpoint()
+    )
     unresolved = (
-        keyed.where(is_unidentified("squad") & (F.col("_code") != ""))
+        counts.where(F.col("_kind") == "u")
         .join(sized_broadcast(lookup.select(F.col("app_code").alias("_code"))), "_code", "left_anti")
         .groupBy("_code")
-        .agg(F.count(F.lit(1)).alias("unresolved_rows"))
+        .agg(F.sum("_n").alias("unresolved_rows"))
+    )
+    order = F.struct(-F.col("_n"), F.col("_squad"), F.col("_train"))
+    owners = counts.where(F.col("_kind") == "i").groupBy("_code").agg(
+        F.min_by(F.struct("_squad", "_train", "_n"), order).alias("_owner"),
+        F.sum("_n").alias("_code_rows"),
     )
-    owners = _most_frequent_owner(identified(keyed), clean_text("squad"), clean_text("release_train"))
     joined = unresolved.join(owners, "_code")
     return joined.select(
         F.col("_code").alias("app_code"),

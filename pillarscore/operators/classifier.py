@@ -34,10 +34,11 @@ def owner_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def _majority(train: DataFrame, feature: list[str], prefix: str) -> DataFrame:
-    counts = train.groupBy(*feature, "_squad", "_train").agg(F.count(F.lit(1)).alias("_n"))
+def _majority(counts: DataFrame, feature: list[str], prefix: str) -> DataFrame:
+    """Per feature value: the team with most rows (ties by squad, then train)."""
+    per_team = counts.groupBy(*feature, "_squad", "_train").agg(F.sum("_n").alias("_n"))
     order = F.struct(-F.col("_n"), F.col("_squad"), F.col("_train"))
-    best = counts.groupBy(*feature).agg(
+    best = per_team.groupBy(*feature).agg(
         F.min_by(F.struct("_squad", "_train", "_n"), order).alias("_best"), F.sum("_n").alias("_all")
     )
     return best.select(
@@ -48,35 +49,45 @@ def _majority(train: DataFrame, feature: list[str], prefix: str) -> DataFrame:
     )
 
 
-def fit_owner_model(training: DataFrame) -> dict[str, DataFrame]:
-    """Majority tables per code, per directorate and overall."""
+def fit_owner_model(training: DataFrame) -> dict:
+    """Majority tables per code and per directorate, and the overall majority.
+
+    One grouped count over the training rows (by code, directorate and team)
+    is checkpointed; every level is derived from those counts, so the rows
+    are read once. The overall majority is a single row, kept as values.
+    """
     train = owner_features(training)
-    by_code = _majority(train.where(F.col("_code") != ""), ["_code"], "code")
-    by_dir = _majority(train, ["_directorate"], "dir")
-    overall = _majority(train.withColumn("_all_rows", F.lit(1)), ["_all_rows"], "any")
+    counts = train.groupBy("_code", "_directorate", "_squad", "_train").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    by_code = _majority(counts.where(F.col("_code") != ""), ["_code"], "code")
+    by_dir = _majority(counts, ["_directorate"], "dir")
+    overall = _majority(counts.withColumn("_all_rows", F.lit(1)), ["_all_rows"], "any").first()
     return {"code": by_code, "directorate": by_dir, "overall": overall}
 
 
-def predict_owners(rows: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
+def predict_owners(rows: DataFrame, model: dict) -> DataFrame:
     """Rows with ``predicted_squad``, ``predicted_release_train``, ``basis``
     (which level decided) and ``confidence`` (that level's majority share)."""
-    feats = owner_features(rows).withColumn("_all_rows", F.lit(1))
-    joined = (
-        feats.join(sized_broadcast(model["code"]), "_code", "left")
-        .join(sized_broadcast(model["directorate"]), "_directorate", "left")
-        .join(F.broadcast(model["overall"]), "_all_rows", "left")
+    feats = owner_features(rows)
+    joined = feats.join(sized_broadcast(model["code"]), "_code", "left").join(
+        sized_broadcast(model["directorate"]), "_directorate", "left"
+    )
+    top = model["overall"]
+    any_squad, any_train, any_share = (
+        (F.lit(top["any_squad"]), F.lit(top["any_train"]), F.lit(top["any_share"]))
+        if top is not None
+        else (F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(None).cast("double"))
     )
     basis = (
         F.when(F.col("code_squad").isNotNull(), F.lit("app_code"))
         .when(F.col("dir_squad").isNotNull(), F.lit("directorate"))
-        .when(F.col("any_squad").isNotNull(), F.lit("overall"))
+        .when(any_squad.isNotNull(), F.lit("overall"))
     )
     return joined.withColumns(
         {
-            "predicted_squad": F.coalesce("code_squad", "dir_squad", "any_squad"),
-            "predicted_release_train": F.coalesce("code_train", "dir_train", "any_train"),
+            "predicted_squad": F.coalesce("code_squad", "dir_squad", any_squad),
+            "predicted_release_train": F.coalesce("code_train", "dir_train", any_train),
             "basis": basis,
-            "confidence": F.coalesce("code_share", "dir_share", "any_share"),
+            "confidence": F.coalesce("code_share", "dir_share", any_share),
         }
     )
 

@@ -170,14 +170,22 @@ def requirement_result() -> Column:
     )
 
 
-def requirement_scores(summary: DataFrame, weights: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+def requirement_scores(
+    summary: DataFrame, weights: DataFrame, extra_keys: Sequence[str] = (), broadcast: bool | None = None
+) -> DataFrame:
     """Attach weights on exact (indicator, requirement) and score each row.
 
     A pair configured k times gives k rows with the full measures each; an
-    unmatched pair lands in ``Nao configurado`` with zero weights.
+    unmatched pair lands in ``Nao configurado`` with zero weights. The weights
+    are broadcast when their size is proven small; pass ``broadcast=False``
+    when the caller has already sized (and marked) them.
     """
     dim = weights.select(*WEIGHT_COLUMNS)
-    joined = summary.join(sized_broadcast(dim), ["indicator", "requirement"], "left")
+    if broadcast is None:
+        dim = sized_broadcast(dim)
+    elif broadcast:
+        dim = F.broadcast(dim)
+    joined = summary.join(dim, ["indicator", "requirement"], "left")
     scored = joined.withColumns(
         {
             "pillar": F.coalesce(F.col("pillar"), F.lit(UNCONFIGURED_PILLAR)),
