@@ -4,10 +4,11 @@ Check rows arrive as Parquet files in a landing folder. Every query keeps its
 progress in a checkpoint folder, so a restart neither loses nor recounts rows.
 
 * Aggregates (summary, unmapped codes, daily counts) run as stateful
-  streaming aggregations in update mode. Each micro-batch's updated groups
-  are written by ``foreachBatch`` to a folder named by the batch id,
-  replacing any earlier attempt of the same batch, so a replayed batch is
-  idempotent. The current table is the latest version of every key.
+  streaming aggregations in update mode. Each micro-batch merges its updated
+  groups into a snapshot of the whole table, written by ``foreachBatch`` to a
+  folder named by the batch id and replacing any earlier attempt of the same
+  batch, so a replayed batch is idempotent. The current table is the newest
+  snapshot.
 * Repair and de-duplication are appends to a file sink, whose own commit log
   gives exactly-once output.
 * The pillar scorecard reads the summary's updated groups per batch and
@@ -33,7 +34,6 @@ from pillarscore.operators.repair import repair_rows
 from pillarscore.operators.scoring import (
     DEFAULT_COMMUNITY,
     MEASURE_COLUMNS,
-    PILLAR_KEYS,
     SUMMARY_KEYS,
     TEAM_KEYS,
     filter_rows,
@@ -67,29 +67,57 @@ def _run(writer, checkpoint_dir: str) -> None:
         raise RuntimeError(f"streaming query failed: {exc}")
 
 
-def _versioned_sink(output_dir: str, after: Callable[[DataFrame, int], None] | None = None):
-    def write_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{output_dir}/{BATCH_COLUMN}={batch_id}"
-        )
-        if after is not None:
-            after(updates, batch_id)
-
-    return write_batch
+def _null_safe_anti(table: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``table`` whose key is not in ``keys_df`` (nulls compare equal)."""
+    other = keys_df.select(*[F.col(k).alias(f"_k_{k}") for k in keys]).distinct()
+    cond = [table[k].eqNullSafe(other[f"_k_{k}"]) for k in keys]
+    return table.join(sized_broadcast(other), cond, "left_anti")
 
 
-def latest_versions(spark: SparkSession, output_dir: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    """Current table of a versioned sink: the newest row of every key."""
-    full = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+def snapshot_ids(spark: SparkSession, output_dir: str) -> list[int]:
+    """Batch ids of the snapshots written so far, ascending."""
     try:
-        log = spark.read.schema(full).option("basePath", output_dir).parquet(f"{output_dir}/{BATCH_COLUMN}=*")
+        ids = spark.read.parquet(output_dir).select(BATCH_COLUMN).distinct().collect()
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema)
+        text = str(exc)
+        if "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+            return []
         raise
-    values = [c for c in schema.names if c not in keys]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return sorted(int(r[0]) for r in ids)
+
+
+def read_snapshot(spark: SparkSession, output_dir: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest snapshot, or the newest one older than batch ``before``."""
+    ids = [i for i in snapshot_ids(spark, output_dir) if before is None or i < before]
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{output_dir}/{BATCH_COLUMN}={ids[-1]}")
+
+
+def _snapshot_sink(
+    output_dir: str,
+    keys: list[str],
+    schema: T.StructType,
+    after: Callable[[DataFrame, int], None] | None = None,
+):
+    """foreachBatch writer keeping a full snapshot of the current table.
+
+    Batch ``b`` writes the previous snapshot with the updated keys replaced,
+    so each batch costs in proportion to the table of groups, not to the
+    history of batches. A replayed batch finds the same previous snapshot and
+    rewrites the same result.
+    """
+
+    def write_batch(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        changed = updates.select(*schema.names).checkpoint()
+        previous = read_snapshot(spark, output_dir, schema, before=batch_id)
+        merged = _null_safe_anti(previous, changed, keys).unionByName(changed)
+        merged.write.mode("overwrite").parquet(f"{output_dir}/{BATCH_COLUMN}={batch_id}")
+        if after is not None:
+            after(changed, batch_id)
+
+    return write_batch
 
 
 def _summary_stream(rows: DataFrame, directorate: str, community: str) -> DataFrame:
@@ -113,10 +141,10 @@ def stream_status_summary(
     spark = rows.sparkSession
     out = f"{state_dir}/summary"
     writer = _summary_stream(rows, directorate, community).writeStream.outputMode("update").foreachBatch(
-        _versioned_sink(out)
+        _snapshot_sink(out, SUMMARY_KEYS, SUMMARY_SCHEMA)
     )
     _run(writer, f"{state_dir}/checkpoint")
-    return latest_versions(spark, out, SUMMARY_KEYS, SUMMARY_SCHEMA)
+    return read_snapshot(spark, out, SUMMARY_SCHEMA)
 
 
 def stream_pillar_scores(
@@ -141,19 +169,19 @@ def stream_pillar_scores(
 
     def refresh(updates: DataFrame, batch_id: int) -> None:
         touched = updates.select(*TEAM_KEYS).distinct()
-        current = latest_versions(spark, summary_dir, SUMMARY_KEYS, SUMMARY_SCHEMA).join(
+        current = read_snapshot(spark, summary_dir, SUMMARY_SCHEMA, before=batch_id + 1).join(
             sized_broadcast(touched), TEAM_KEYS, "left_semi"
         )
         fresh = pillar_scores(indicator_scores(requirement_scores(current, dim)))
-        fresh.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{pillar_dir}/{BATCH_COLUMN}={batch_id}"
-        )
+        previous = read_snapshot(spark, pillar_dir, pillar_schema, before=batch_id)
+        kept = previous.join(sized_broadcast(touched), TEAM_KEYS, "left_anti")
+        kept.unionByName(fresh).write.mode("overwrite").parquet(f"{pillar_dir}/{BATCH_COLUMN}={batch_id}")
 
     writer = _summary_stream(rows, directorate, community).writeStream.outputMode("update").foreachBatch(
-        _versioned_sink(summary_dir, refresh)
+        _snapshot_sink(summary_dir, SUMMARY_KEYS, SUMMARY_SCHEMA, refresh)
     )
     _run(writer, f"{state_dir}/checkpoint")
-    return latest_versions(spark, pillar_dir, PILLAR_KEYS, pillar_schema)
+    return read_snapshot(spark, pillar_dir, pillar_schema)
 
 
 def stream_repair(rows: DataFrame, lookup: DataFrame, state_dir: str) -> DataFrame:
@@ -188,9 +216,9 @@ def stream_unmapped_codes(rows: DataFrame, lookup: DataFrame, state_dir: str) ->
         F.count(F.lit(1)).alias("rows"), F.min("collected_at").alias("first_collected")
     )
     out = f"{state_dir}/codes"
-    writer = agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(out))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_snapshot_sink(out, ["app_code"], UNMAPPED_SCHEMA))
     _run(writer, f"{state_dir}/checkpoint")
-    return latest_versions(spark, out, ["app_code"], UNMAPPED_SCHEMA)
+    return read_snapshot(spark, out, UNMAPPED_SCHEMA)
 
 
 DAILY_SCHEMA = T.StructType(
@@ -213,9 +241,9 @@ def daily_check_counts(rows: DataFrame, state_dir: str) -> DataFrame:
     ).where(F.col("measure").isNotNull())
     agg = measured.groupBy("day", "measure").agg(F.count(F.lit(1)).alias("rows"), F.sum("_v").alias("quantity"))
     out = f"{state_dir}/daily"
-    writer = agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(out))
+    writer = agg.writeStream.outputMode("update").foreachBatch(_snapshot_sink(out, ["day", "measure"], DAILY_SCHEMA))
     _run(writer, f"{state_dir}/checkpoint")
-    return latest_versions(spark, out, ["day", "measure"], DAILY_SCHEMA)
+    return read_snapshot(spark, out, DAILY_SCHEMA)
 
 
 def stream_dedupe(rows: DataFrame, state_dir: str) -> DataFrame:
