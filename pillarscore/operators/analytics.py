@@ -14,7 +14,6 @@ from pillarscore.functions import (
     FAILED,
     PASSED,
     PERCENT,
-    UNIDENTIFIED_SQUAD,
     canonical_status,
     clean_text,
     is_number,
@@ -252,3 +251,61 @@ def score_forecast(monthly: DataFrame) -> DataFrame:
         "last_score",
         "history_months",
     )
+
+
+def pillar_headroom(pillars: DataFrame, indicators: DataFrame, weights: DataFrame) -> DataFrame:
+    """Where each team's configured pillar points go.
+
+    ``reachable_score`` is what the pillar would score if every requirement
+    with data had a result of 100; ``configured_max_score`` is what it would
+    score with data for every configured requirement. The gap to the actual
+    score splits into points lost to failures (``reachable - score``; negative
+    when summed percentages exceed 100) and points lost to missing data
+    (``configured_max - reachable``). Unconfigured checks carry no weight and
+    are left out.
+    """
+    reach = (
+        indicators.where(F.col("pillar") != UNCONFIGURED_PILLAR)
+        .groupBy(*PILLAR_KEYS)
+        .agg(F.sum(F.col("observed_weight") * F.col("indicator_weight") / 100.0).alias("_reach"))
+    )
+    configured = weights.groupBy("pillar", "pillar_weight").agg(
+        F.sum(F.col("requirement_weight") * F.col("indicator_weight") / 100.0).alias("_max")
+    )
+    scored = pillars.where(F.col("pillar") != UNCONFIGURED_PILLAR).join(reach, PILLAR_KEYS).join(
+        configured, ["pillar", "pillar_weight"], "left"
+    )
+    reachable = F.col("_reach") * F.col("pillar_weight") / 100.0
+    configured_max = F.coalesce(F.col("_max"), F.lit(0.0)) * F.col("pillar_weight") / 100.0
+    return scored.select(
+        *PILLAR_KEYS,
+        "pillar_score",
+        reachable.alias("reachable_score"),
+        configured_max.alias("configured_max_score"),
+        (reachable - F.col("pillar_score")).alias("lost_to_failures"),
+        (configured_max - reachable).alias("lost_to_missing_data"),
+    )
+
+
+def requirement_coverage(summary: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per configured check: how many scored teams have data for it.
+
+    Teams with data come from one grouped count of the summary (unique per
+    team and check); the number of scored teams is a single value.
+    """
+    teams = summary.select(*TEAM_KEYS).distinct().count()
+    with_data = summary.groupBy("indicator", "requirement").agg(F.count(F.lit(1)).alias("teams_with_data"))
+    checks = weights.distinct().join(with_data, ["indicator", "requirement"], "left")
+    return checks.select(
+        "pillar",
+        "pillar_weight",
+        "indicator",
+        "indicator_weight",
+        "requirement",
+        "requirement_weight",
+        F.coalesce("teams_with_data", F.lit(0)).alias("teams_with_data"),
+        F.lit(teams).cast("long").alias("teams"),
+        (F.coalesce("teams_with_data", F.lit(0)) / F.lit(teams) if teams else F.lit(None).cast("double")).alias(
+            "coverage"
+        ),
+    )

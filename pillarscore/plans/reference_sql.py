@@ -518,7 +518,30 @@ DAILY_CHECK_COUNTS_SQL = (
     f"WHERE collected_at IS NOT NULL AND {MEASURE()} IS NOT NULL GROUP BY ALL"
 )
 
+PILLAR_HEADROOM_SQL = _with(*SCORE_CTES) + (
+    "SELECT p.release_train, p.squad, p.pillar, p.pillar_weight, p.pillar_score, "
+    "r.reach * p.pillar_weight / 100.0 AS reachable_score, "
+    "coalesce(c.mx, 0.0) * p.pillar_weight / 100.0 AS configured_max_score, "
+    "r.reach * p.pillar_weight / 100.0 - p.pillar_score AS lost_to_failures, "
+    "coalesce(c.mx, 0.0) * p.pillar_weight / 100.0 - r.reach * p.pillar_weight / 100.0 AS lost_to_missing_data "
+    "FROM pillars p JOIN (SELECT release_train, squad, pillar, pillar_weight, "
+    "sum(observed_weight * indicator_weight / 100.0) AS reach FROM inds WHERE pillar <> 'Nao configurado' "
+    "GROUP BY release_train, squad, pillar, pillar_weight) r USING (release_train, squad, pillar, pillar_weight) "
+    "LEFT JOIN (SELECT pillar, pillar_weight, sum(requirement_weight * indicator_weight / 100.0) AS mx FROM weights "
+    "GROUP BY pillar, pillar_weight) c USING (pillar, pillar_weight) WHERE p.pillar <> 'Nao configurado'"
+)
+
+REQUIREMENT_COVERAGE_SQL = _with(TAGGED, FILTERED, WEIGHTS, summary_cte()) + (
+    "SELECT c.*, coalesce(d.n, 0)::BIGINT AS teams_with_data, "
+    "(SELECT count(*) FROM (SELECT DISTINCT release_train, squad FROM summary))::BIGINT AS teams, "
+    "coalesce(d.n, 0) / (SELECT count(*) FROM (SELECT DISTINCT release_train, squad FROM summary)) AS coverage "
+    "FROM (SELECT DISTINCT * FROM weights) c LEFT JOIN (SELECT indicator, requirement, count(*) AS n FROM summary "
+    "GROUP BY ALL) d ON c.indicator = d.indicator AND c.requirement = d.requirement"
+)
+
 ORACLE_SQL: dict[str, str] = {
+    "pillar_headroom": PILLAR_HEADROOM_SQL,
+    "requirement_coverage": REQUIREMENT_COVERAGE_SQL,
     "normalize_labels": NORMALIZE_LABELS_SQL,
     "file_directorates": FILE_DIRECTORATES_SQL,
     "filtered_rows": FILTERED_ROWS_SQL,

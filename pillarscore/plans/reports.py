@@ -276,6 +276,17 @@ def requirement_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.requirement_pass_rates(summary(spark, data_dir))
 
 
+def pillar_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team and pillar: points lost to failures and to missing data."""
+    ind = indicators(spark, data_dir).checkpoint()
+    return analytics.pillar_headroom(scoring.pillar_scores(ind), ind, _weights(spark, data_dir))
+
+
+def requirement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per configured check: the share of scored teams with data for it."""
+    return analytics.requirement_coverage(summary(spark, data_dir).checkpoint(), _weights(spark, data_dir))
+
+
 def team_app_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications each identified team carries in its rows."""
     return analytics.team_app_inventory(_assessments(spark, data_dir))
