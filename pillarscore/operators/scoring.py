@@ -21,6 +21,7 @@ from pillarscore.functions import (
     FAILED,
     PASSED,
     PERCENT,
+    WHITESPACE_CHARS,
     canonical_status,
     normalize_text,
     to_number,
@@ -68,7 +69,11 @@ def matches_argument(value: Column, argument: str | None) -> Column | None:
         return None
     target = normalize_text(F.lit(argument))
     # A value spelt exactly like the normalised target needs no normalising.
-    return F.when(value == target, F.lit(True)).otherwise(normalize_text(value) == target)
+    cond = F.when(value == target, F.lit(True)).otherwise(normalize_text(value) == target)
+    if argument.strip(WHITESPACE_CHARS):
+        # A non-blank target never matches null; this part reaches the scan.
+        cond = value.isNotNull() & cond
+    return cond
 
 
 def filter_rows(
@@ -94,10 +99,13 @@ def _weighted(value: str, weight: str) -> Column:
 def scorable_measures(rows: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Rows with a recognised status and all four keys, as (keys, measure, value)."""
     keys = [*extra_keys, *SUMMARY_KEYS]
+    present = F.col(SUMMARY_KEYS[0]).isNotNull()
+    for k in SUMMARY_KEYS[1:]:
+        present = present & F.col(k).isNotNull()
     return (
-        rows.select(*keys, canonical_status("status").alias("_measure"), to_number("quantity").alias("_value"))
+        rows.where(present)
+        .select(*keys, canonical_status("status").alias("_measure"), to_number("quantity").alias("_value"))
         .where(F.col("_measure").isNotNull())
-        .dropna(subset=SUMMARY_KEYS)
     )
 
 
