@@ -14,7 +14,7 @@ from pillarscore.functions import UNIDENTIFIED_SQUAD, clean_text, directorate_of
 from pillarscore.operators.analytics import MICROS_PER_DAY, identified
 from pillarscore.operators.repair import code_entries, is_unidentified, with_lookup
 from pillarscore.operators.scoring import TEAM_KEYS, WEIGHT_COLUMNS
-from pillarscore.session import is_small, sized_broadcast
+from pillarscore.session import durable, is_small, sized_broadcast
 
 # Configured checks expanded per team are held as one array literal; the
 # weight configuration is a small, fixed dimension and is checked against this.
@@ -151,7 +151,7 @@ def suggest_code_map(assessments: DataFrame, lookup: DataFrame) -> DataFrame:
         .where(F.col("_kind").isNotNull() & (F.col("_code") != ""))
         .groupBy("_code", "_squad", "_train", "_kind")
         .agg(F.count(F.lit(1)).alias("_n"))
-        .checkpoint()
+        .transform(durable)
     )
     unresolved = (
         counts.where(F.col("_kind") == "u")

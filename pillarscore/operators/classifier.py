@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pillarscore.functions import directorate_of_file, file_name_of, normalize_text
 from pillarscore.operators.analytics import identified
 from pillarscore.operators.repair import is_unidentified
-from pillarscore.session import sized_broadcast
+from pillarscore.session import durable, sized_broadcast
 
 _HASH_SPACE = float(1 << 53)
 
@@ -57,7 +57,7 @@ def fit_owner_model(training: DataFrame) -> dict:
     are read once. The overall majority is a single row, kept as values.
     """
     train = owner_features(training)
-    counts = train.groupBy("_code", "_directorate", "_squad", "_train").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    counts = train.groupBy("_code", "_directorate", "_squad", "_train").agg(F.count(F.lit(1)).alias("_n")).transform(durable)
     by_code = _majority(counts.where(F.col("_code") != ""), ["_code"], "code")
     by_dir = _majority(counts, ["_directorate"], "dir")
     overall = _majority(counts.withColumn("_all_rows", F.lit(1)), ["_all_rows"], "any").first()

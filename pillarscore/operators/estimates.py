@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pillarscore.functions import FAILED, PASSED, canonical_status, is_number, normalize_text, to_number
-from pillarscore.session import sized_broadcast
+from pillarscore.session import durable, sized_broadcast
 
 QUANTILES = (0.1, 0.5, 0.9)
 HLL_RELATIVE_ERROR = 0.01
@@ -88,7 +88,7 @@ def quantity_outliers(filtered: DataFrame, threshold: float = 10.0) -> DataFrame
         to_number("quantity").alias("value"),
         is_number("quantity").alias("_ok"),
     ).where(F.col("status").isin(PASSED, FAILED) & F.col("_ok")).drop("_ok")
-    values = rows.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("_c")).checkpoint()
+    values = rows.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("_c")).transform(durable)
     medians = _median_of_counts(values, group, "value", "_c", "median")
     devs = (
         values.join(medians, group)
@@ -97,6 +97,6 @@ def quantity_outliers(filtered: DataFrame, threshold: float = 10.0) -> DataFrame
         .agg(F.sum("_c").alias("_c"))
     )
     mads = _median_of_counts(devs, group, "_d", "_c", "mad")
-    stats = medians.join(mads, group).where(F.col("mad") > 0).checkpoint()
+    stats = medians.join(mads, group).where(F.col("mad") > 0).transform(durable)
     flagged = rows.join(sized_broadcast(stats), group).where(F.abs(F.col("value") - F.col("median")) / F.col("mad") > threshold)
     return flagged.select("source_path", "sheet_row", "indicator", "requirement", "status", "value", "median", "mad")

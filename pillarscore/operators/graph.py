@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pillarscore.functions import normalize_text
 from pillarscore.operators.analytics import identified
+from pillarscore.session import durable
 
 MAX_ROUNDS = 1_000
 
@@ -29,15 +30,15 @@ def ownership_edges(assessments: DataFrame) -> DataFrame:
 
 def connected_codes(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Per code: ``cluster`` = smallest code of its component, and sizes."""
-    edges = edges.checkpoint()
-    labels = edges.select("code").distinct().withColumn("label", F.col("code")).checkpoint()
+    edges = edges.transform(durable)
+    labels = edges.select("code").distinct().withColumn("label", F.col("code")).transform(durable)
     for _ in range(max_rounds):
         team_labels = edges.join(labels, "code").groupBy("team").agg(F.min("label").alias("tlabel"))
         proposed = edges.join(team_labels, "team").groupBy("code").agg(F.min("tlabel").alias("new"))
         updated = (
             labels.join(proposed, "code", "left")
             .select("code", F.least("label", F.coalesce("new", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint()
+            .transform(durable)
         )
         changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
         labels = updated.select("code", "label")

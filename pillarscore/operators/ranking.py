@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pillarscore.session import durable
+
 
 def ordered_position(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add a 1-based position in ascending ``order`` across the whole frame.
@@ -16,7 +18,7 @@ def ordered_position(df: DataFrame, order: Sequence[str], name: str) -> DataFram
     per-partition counts gives every partition its offset. No step holds more
     than one range partition.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()).transform(durable)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

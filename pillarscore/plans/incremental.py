@@ -36,7 +36,7 @@ from pillarscore.operators.scoring import (
     requirement_scores,
     status_summary,
 )
-from pillarscore.session import sized_broadcast
+from pillarscore.session import durable, sized_broadcast
 from pillarscore.sources.tables import SCORE_COLUMNS, ingest, require_headers, tag_source
 
 DEFAULT_BATCH_DAYS = 30
@@ -112,7 +112,7 @@ def _batches(spark, workbooks, ledger, batch_days, max_batches):
         windows = windows[:max_batches]
     seq = ledger.next_seq()
     for window in windows:
-        files = pending.where(F.col("_window") == window).drop("_window").checkpoint()
+        files = pending.where(F.col("_window") == window).drop("_window").transform(durable)
         yield seq, window, files
         seq += 1
 

@@ -28,7 +28,7 @@ from pillarscore.plans import incremental, requests
 from pillarscore.plans.discover import run_discover_job
 from pillarscore.plans.repair import run_repair_job
 from pillarscore.plans.score import run_score_job
-from pillarscore.session import fresh_dir
+from pillarscore.session import durable, fresh_dir
 from pillarscore.sources import tables
 from pillarscore.sources.tables import read_table
 from pillarscore.streaming import jobs as stream_jobs
@@ -278,13 +278,13 @@ def requirement_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pillar_headroom(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per team and pillar: points lost to failures and to missing data."""
-    ind = indicators(spark, data_dir).checkpoint()
+    ind = indicators(spark, data_dir).transform(durable)
     return analytics.pillar_headroom(scoring.pillar_scores(ind), ind, _weights(spark, data_dir))
 
 
 def requirement_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per configured check: the share of scored teams with data for it."""
-    return analytics.requirement_coverage(summary(spark, data_dir).checkpoint(), _weights(spark, data_dir))
+    return analytics.requirement_coverage(summary(spark, data_dir).transform(durable), _weights(spark, data_dir))
 
 
 def team_app_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,7 +427,7 @@ def owner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_suggested_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores under the weight hierarchy suggested from the data itself."""
     inventory = weights.requirement_inventory(filtered(spark, data_dir))
-    suggested = weights.suggest_weights(inventory).checkpoint()
+    suggested = weights.suggest_weights(inventory).transform(durable)
     return scoring.score(filtered(spark, data_dir), suggested)
 
 
@@ -484,7 +484,7 @@ def scorecard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         _assessments(spark, data_dir),
         read_table(spark, data_dir, "workbooks"),
-        _weights(spark, data_dir).checkpoint(),
+        _weights(spark, data_dir).transform(durable),
         fresh_dir(spark, "upsert"),
     )
 

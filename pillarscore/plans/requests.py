@@ -25,7 +25,7 @@ from pillarscore.operators.scoring import (
     scorable_measures,
     sum_measures,
 )
-from pillarscore.session import sized_broadcast
+from pillarscore.session import durable, sized_broadcast
 from pillarscore.sources.tables import tag_source
 
 
@@ -101,7 +101,7 @@ def scheduled_reports(assessments: DataFrame, weights: DataFrame, requests: Data
     keys = ["_dir", "_comm", *SUMMARY_KEYS]
     # The partial summary is read by every slice; checkpointing it keeps the
     # check rows to a single scan.
-    partials = sum_measures(scorable_measures(_keyed_rows(assessments), ["_dir", "_comm"]), keys).checkpoint()
+    partials = sum_measures(scorable_measures(_keyed_rows(assessments), ["_dir", "_comm"]), keys).transform(durable)
     sliced = _slice(partials, combos)
     summary = sliced.groupBy("combo", *SUMMARY_KEYS).agg(
         F.sum("passed").alias("passed"), F.sum("failed").alias("failed"), F.sum("pct").alias("pct")
@@ -123,7 +123,7 @@ def request_validation(assessments: DataFrame, requests: DataFrame) -> DataFrame
     dir_combos = tagged.select(
         F.col("dir_combo").alias("combo"), "dir_key", F.lit(None).cast("string").alias("comm_key")
     ).distinct()
-    counts = _keyed_rows(assessments).groupBy("_dir", "_comm").agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    counts = _keyed_rows(assessments).groupBy("_dir", "_comm").agg(F.count(F.lit(1)).alias("_rows")).transform(durable)
     matched = _slice(counts, combos).groupBy("combo").agg(F.sum("_rows").alias("matched_rows"))
     by_dir = _slice(counts, dir_combos).groupBy(F.col("combo").alias("dir_combo")).agg(
         F.sum("_rows").alias("directorate_rows")

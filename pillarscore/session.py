@@ -53,3 +53,14 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
     shuffle join (with adaptive skew handling) instead of failing the driver.
     """
     return F.broadcast(df) if is_small(df, limit) else df
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediate results that several later steps read, so
+    the big input behind them is scanned once and a lost executor does not
+    force a recomputation from the start.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint()

@@ -43,7 +43,7 @@ from pillarscore.operators.scoring import (
     scorable_measures,
     sum_measures,
 )
-from pillarscore.session import sized_broadcast
+from pillarscore.session import durable, sized_broadcast
 from pillarscore.sources.tables import tag_source
 
 BATCH_COLUMN = "batch_id"
@@ -110,7 +110,7 @@ def _snapshot_sink(
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        changed = updates.select(*schema.names).checkpoint()
+        changed = updates.select(*schema.names).transform(durable)
         previous = read_snapshot(spark, output_dir, schema, before=batch_id)
         merged = _null_safe_anti(previous, changed, keys).unionByName(changed)
         merged.write.mode("overwrite").parquet(f"{output_dir}/{BATCH_COLUMN}={batch_id}")
@@ -162,7 +162,7 @@ def stream_pillar_scores(
     spark = rows.sparkSession
     summary_dir = f"{state_dir}/summary"
     pillar_dir = f"{state_dir}/pillars"
-    dim = weights.checkpoint()
+    dim = weights.transform(durable)
     pillar_schema = pillar_scores(
         indicator_scores(requirement_scores(spark.createDataFrame([], SUMMARY_SCHEMA), dim))
     ).schema
@@ -187,7 +187,7 @@ def stream_pillar_scores(
 def stream_repair(rows: DataFrame, lookup: DataFrame, state_dir: str) -> DataFrame:
     """Append every arriving row, repaired, to a file sink; return the sink."""
     spark = rows.sparkSession
-    dim = lookup.checkpoint()
+    dim = lookup.transform(durable)
     repaired = repair_rows(rows, dim)
     out = f"{state_dir}/rows"
     writer = repaired.writeStream.format("parquet").option("path", out).outputMode("append")
@@ -207,7 +207,7 @@ UNMAPPED_SCHEMA = T.StructType(
 def stream_unmapped_codes(rows: DataFrame, lookup: DataFrame, state_dir: str) -> DataFrame:
     """Codes on unidentified rows with no lookup entry, over all files."""
     spark = rows.sparkSession
-    keys = lookup.select(F.col("app_code").alias("_key")).checkpoint()
+    keys = lookup.select(F.col("app_code").alias("_key")).transform(durable)
     unidentified = rows.where(
         (normalize_text("squad") == UNIDENTIFIED_SQUAD) & F.col("app_code").isNotNull()
     ).withColumn("_key", normalize_text("app_code"))
