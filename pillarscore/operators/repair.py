@@ -60,9 +60,11 @@ def with_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
 
     Only unidentified rows can be repaired, so only they normalise their code
     and only they can match (``_candidate`` is part of the join key). Other
-    rows keep their raw code as key, which spreads them over all partitions
-    if the lookup is too large to broadcast and the join shuffles. The lookup
-    is unique per key, so the left join keeps the row count.
+    rows get a hash of their file, sheet row and code as key: if the lookup is too large to
+    broadcast and the join shuffles, they spread evenly over all partitions
+    however hot their code is, and a hot code among unidentified rows is left
+    to adaptive skew splitting. The lookup is unique per key, so the left
+    join keeps the row count.
     """
     dim = lookup.select(
         F.lit(True).alias("_candidate"),
@@ -74,7 +76,11 @@ def with_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     keyed = rows.withColumn("_unidentified", unidentified).withColumns(
         {
             "_candidate": F.col("_unidentified"),
-            "_key": F.when(F.col("_unidentified"), normalize_text("app_code")).otherwise(F.col("app_code")),
+            "_key": F.when(F.col("_unidentified"), normalize_text("app_code")).otherwise(
+                F.xxhash64(*[F.col(c) for c in ("source_path", "sheet_row", "app_code") if c in rows.columns]).cast(
+                    "string"
+                )
+            ),
         }
     )
     return keyed.join(sized_broadcast(dim), ["_candidate", "_key"], "left").drop("_candidate")
