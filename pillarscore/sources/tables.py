@@ -1,4 +1,4 @@
-"""Input tables, header contracts and source tagging.
+"""Input tables, header checks and source tagging.
 
 Landed spreadsheets arrive as rows of ``assessments`` (one row per data row of
 one sheet) plus one ``workbooks`` row per file with the sheet's header. Jobs
