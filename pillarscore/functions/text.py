@@ -100,11 +100,13 @@ def to_number(c: Column | str) -> Column:
     ``1e2`` is 100 and negatives stay negative. The regex guard runs before the
     cast so the cast can never fail under ANSI mode.
     """
-    cleaned = clean_text(c)
-    return F.coalesce(
-        F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double")),
-        F.lit(0.0),
-    )
+    raw = _col(c)
+    cleaned = clean_text(raw)
+    parsed = F.coalesce(F.when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double")), F.lit(0.0))
+    # Text that is exactly the canonical spelling of an integer skips the
+    # trimming and the pattern: the round trip proves it is a plain number.
+    as_int = raw.try_cast("int")
+    return F.when(as_int.cast("string") == raw, as_int.cast("double")).otherwise(parsed)
 
 
 def file_name_of(path: Column | str) -> Column:
