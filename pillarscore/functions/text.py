@@ -66,10 +66,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# ASCII whitespace other than the space itself.
+_ASCII_CONTROL_SPACES = [chr(c) for lo, hi in WHITESPACE_RANGES for c in range(lo, hi + 1) if c < 0x20]
+
+
 def normalize_text(c: Column | str) -> Column:
-    """Matching form: collapse whitespace runs, trim, upper-case; null as ''."""
-    collapsed = F.regexp_replace(F.coalesce(_col(c), F.lit("")), WHITESPACE_CLASS + "+", " ")
-    return F.upper(F.btrim(collapsed, F.lit(" ")))
+    """Matching form: collapse whitespace runs, trim, upper-case; null as ''.
+
+    Plain ASCII text with single inner spaces and no space at either end is
+    only upper-cased; byte searches prove that, which is several times
+    cheaper than the whitespace regex the other values go through.
+    """
+    raw = F.coalesce(_col(c), F.lit(""))
+    plain = (F.length(raw) == F.octet_length(raw)) & ~raw.contains("  ") & ~raw.startswith(" ") & ~raw.endswith(" ")
+    for ch in _ASCII_CONTROL_SPACES:
+        plain = plain & ~raw.contains(ch)
+    collapsed = F.regexp_replace(raw, WHITESPACE_CLASS + "+", " ")
+    return F.when(plain, F.upper(raw)).otherwise(F.upper(F.btrim(collapsed, F.lit(" "))))
 
 
 def clean_text(c: Column | str) -> Column:

@@ -92,3 +92,30 @@ def test_python_rounding_of_equal_shares(spark):
     for r in rows:
         assert r.r2 == round(100 / r.d, 2), r.d
         assert r.r4 == round(100 / r.d, 4), r.d
+
+
+ALPHABET = "abcXYZ09 _-.\t\n\u00a0\u2003\u3000\u200b\u0085\x1cçãéß"
+
+
+def python_matching_form(v):
+    return " ".join((v or "").split()).upper()
+
+
+def python_listing_form(v):
+    return (v or "").strip(WHITESPACE_CHARS)
+
+
+def test_forms_agree_with_python_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=12)), min_size=50, max_size=200))
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "v string")
+        rows = df.select("v", normalize_text("v").alias("n"), clean_text("v").alias("c")).collect()
+        for r in rows:
+            assert r.n == python_matching_form(r.v), repr(r.v)
+            assert r.c == python_listing_form(r.v), repr(r.v)
+
+    check()
