@@ -221,7 +221,8 @@ def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator labels within two edits of each other after normalising."""
-    return labels.similar_labels(_assessments(spark, data_dir), _weights(spark, data_dir))
+    config = labels.configured_indicators(read_table(spark, data_dir, "pillar_config"))
+    return labels.similar_labels(_assessments(spark, data_dir), config)
 
 
 # Views over the scorecard ---------------------------------------------------------

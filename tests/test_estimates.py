@@ -193,3 +193,13 @@ def test_score_forecast_matches_least_squares(spark, small_dir):
         assert math.isclose(merged.loc[k, "forecast_score"], expected, rel_tol=1e-6, abs_tol=1e-6)
     assert len(got) == monthly.groupby(keys).ngroups
     assert isinstance(pd.Timestamp(got.forecast_month.iloc[0]), pd.Timestamp)
+
+
+def test_similar_labels_see_childless_configured_indicators(spark):
+    import golden
+
+    # Made-up labels: the configured indicator has no requirements yet.
+    cfg = golden.pillar_config(spark, [("P", 100.0, [("Logz", 100.0, [])])])
+    rows = spark.createDataFrame([("Logs",)], "indicator string")
+    got = [tuple(r) for r in labels.similar_labels(rows, labels.configured_indicators(cfg)).collect()]
+    assert got == [("LOGS", "LOGZ", 1, False, True)]
