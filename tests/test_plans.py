@@ -32,11 +32,23 @@ def test_dimension_joins_broadcast(spark, small_dir, name):
     assert "SortMergeJoin" not in p, p
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+WRITING_JOBS = {
+    "score_job", "run_metrics", "repair_job", "discover_job", "scorecard_run", "incremental_ingest",
+    "scorecard_upsert", "daily_check_counts",
+}
+PLAIN_REPORTS = sorted(
+    set(ORACLE_SQL)
+    | {"similar_labels", "score_forecast", "approx_distinct_apps", "approx_result_quantiles",
+       "approx_top_failing_apps", "audit_sample", "quantity_outliers", "ownership_clusters", "owner_classifier"}
+)
+
+
+@pytest.mark.parametrize("name", PLAIN_REPORTS)
 def test_no_python_evaluation(spark, small_dir, name):
-    if name in {"score_job", "run_metrics", "repair_job", "discover_job", "scorecard_run", "incremental_ingest",
-                "scorecard_upsert"} or name.startswith("stream_") or name == "daily_check_counts":
+    if name in WRITING_JOBS or name.startswith("stream_"):
         pytest.skip("runs jobs with writes; covered by the plan tests of its steps")
     p = plan(getattr(reports, name)(spark, small_dir))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert marker not in p, (name, marker)
+    for marker in ("CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert marker not in p, (name, marker)
