@@ -3,12 +3,14 @@
 Files are taken in landing order, in landing-time windows (``batch_days``
 long), each file exactly once. A ledger under ``state_dir`` records every
 committed batch with its file ids; it is the durable record of processed
-files. A batch writes its output to a folder named by its sequence number,
-replacing whatever a crashed attempt left there, and only then appends its
-ledger entry. Readers see only ledger-committed batches, so a stop at any
-point loses nothing and a replayed batch adds nothing twice. A file that lands
-late, even with rows collected long before, is simply pending until a run
-picks it up.
+files. A run numbers the pending batches, writes their rows in one job
+partitioned by batch number (replacing whatever a crashed attempt left in
+those partitions) and only then appends their ledger entries. Readers see
+only ledger-committed batches, so a stop at any point loses nothing and a
+replayed batch adds nothing twice. A file that lands late, even with rows
+collected long before, is simply pending until a run picks it up. Headers
+are checked per batch: batches before a failing one are committed, and the
+run then fails naming the bad files.
 
 The scorecard merge keeps two versioned tables: the running summary (sums
 are additive, so a batch's partial summary is added to the previous one) and
@@ -37,7 +39,15 @@ from pillarscore.operators.scoring import (
     status_summary,
 )
 from pillarscore.session import durable, sized_broadcast
-from pillarscore.sources.tables import SCORE_COLUMNS, ingest, require_headers, tag_source
+from pillarscore.sources.tables import (
+    ASSESSMENT_COLUMNS,
+    INGEST_COLUMNS,
+    SCORE_COLUMNS,
+    listed_rows,
+    missing_columns,
+    require_headers,
+    tag_source,
+)
 
 DEFAULT_BATCH_DAYS = 30
 
@@ -79,14 +89,17 @@ class Ledger:
     def last_seq(self) -> int | None:
         return self.entries().agg(F.max("seq")).first()[0]
 
-    def commit(self, seq: int, window: int, file_ids: DataFrame) -> None:
-        entry = file_ids.agg(F.sort_array(F.collect_list("file_id")).alias("file_ids")).select(
-            F.lit(seq).cast("long").alias("seq"),
-            F.lit(window).cast("long").alias("window"),
+    def commit_batches(self, files: DataFrame) -> None:
+        """Append one entry per batch of ``files`` (columns seq, _window,
+        file_id) in a single write, so the batches commit together."""
+        entries = files.groupBy("seq", "_window").agg(F.sort_array(F.collect_list("file_id")).alias("file_ids"))
+        entries = entries.select(
+            F.col("seq").cast("long").alias("seq"),
+            F.col("_window").cast("long").alias("window"),
             "file_ids",
             F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("committed_at"),
         )
-        entry.coalesce(1).write.mode("append").parquet(self.path)
+        entries.coalesce(1).write.mode("append").parquet(self.path)
 
 
 def landing_window(batch_days: int):
@@ -106,15 +119,34 @@ def pending_windows(workbooks: DataFrame, ledger: Ledger, batch_days: int) -> tu
     return pending, windows
 
 
-def _batches(spark, workbooks, ledger, batch_days, max_batches):
+def plan_batches(
+    spark: SparkSession,
+    workbooks: DataFrame,
+    ledger: Ledger,
+    batch_days: int,
+    max_batches: int | None,
+    required: list[str],
+) -> tuple[DataFrame, list[tuple[int, int]], int | None]:
+    """Pending files with their batch sequence number, the (window, seq)
+    pairs in landing order, and the first batch whose headers fail (or None).
+
+    Batches before a failing one are still taken; the failing batch and all
+    later ones wait until its files are fixed.
+    """
     pending, windows = pending_windows(workbooks, ledger, batch_days)
     if max_batches is not None:
         windows = windows[:max_batches]
-    seq = ledger.next_seq()
-    for window in windows:
-        files = pending.where(F.col("_window") == window).drop("_window").transform(durable)
-        yield seq, window, files
-        seq += 1
+    start = ledger.next_seq()
+    order = [(w, start + i) for i, w in enumerate(windows)]
+    mapping = spark.createDataFrame(order, "_window long, seq long")
+    files = pending.join(F.broadcast(mapping), "_window").transform(durable)
+    bad = files.where(F.size(missing_columns("header", required)) > 0).agg(F.min("seq")).first()[0]
+    return files, order, bad
+
+
+def _fail_on(files: DataFrame, bad: int | None, required: list[str], job: str) -> None:
+    if bad is not None:
+        require_headers(files.where(F.col("seq") == bad), required, f"{job}, batch {bad}")
 
 
 def run_incremental_ingest(
@@ -125,37 +157,52 @@ def run_incremental_ingest(
     batch_days: int = DEFAULT_BATCH_DAYS,
     max_batches: int | None = None,
 ) -> DataFrame:
-    """Ingest pending files batch by batch; return all committed rows.
-
-    ``max_batches`` stops the run early, as a stop would; the next call
-    resumes after the last committed batch.
+    """Ingest pending files in landing batches; return all committed rows.
+
+    All pending batches are written by one job, partitioned by batch number,
+    so the check rows are scanned once per run however many batches are
+    pending; a replay overwrites exactly the batches it rewrites. The ledger
+    entries are appended after the write. ``max_batches`` stops the run
+    early, as a stop would; the next call resumes after the last committed
+    batch.
     """
     ledger = Ledger(spark, state_dir)
     out = f"{state_dir}/rows"
-    for seq, window, files in _batches(spark, workbooks, ledger, batch_days, max_batches):
-        rows = ingest(assessments, files).join(
-            sized_broadcast(files.select("source_path", "file_id", "loaded_at")), "source_path"
+    files, order, bad = plan_batches(spark, workbooks, ledger, batch_days, max_batches, INGEST_COLUMNS)
+    good = [(w, s) for w, s in order if bad is None or s < bad]
+    if good:
+        last_good = good[-1][1]
+        chosen = files.where(F.col("seq") <= last_good)
+        rows = listed_rows(assessments, chosen, carry=["file_id", "loaded_at", "seq"])
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("seq")
+            .parquet(out)
         )
-        rows.write.mode("overwrite").parquet(f"{out}/seq={seq}")
-        ledger.commit(seq, window, files.select("file_id"))
+        ledger.commit_batches(chosen)
+    _fail_on(files, bad, INGEST_COLUMNS, "incremental ingest")
     return committed_rows(spark, ledger, out, assessments)
 
 
 def committed_rows(spark: SparkSession, ledger: Ledger, out: str, assessments: DataFrame) -> DataFrame:
+    """Rows of the ledger-committed batches only; anything an unfinished
+    attempt left in other batch folders is never read."""
+    schema = T.StructType(
+        [assessments.schema[c] for c in ASSESSMENT_COLUMNS]
+        + [
+            T.StructField("source_file", T.StringType()),
+            T.StructField("directorate", T.StringType()),
+            T.StructField("file_id", T.LongType()),
+            T.StructField("loaded_at", T.TimestampType()),
+        ]
+    )
     committed = [r.seq for r in ledger.committed().collect()]
     if not committed:
-        schema = T.StructType(
-            assessments.schema.fields
-            + [
-                T.StructField("source_file", T.StringType()),
-                T.StructField("directorate", T.StringType()),
-                T.StructField("file_id", T.LongType()),
-                T.StructField("loaded_at", T.TimestampType()),
-            ]
-        )
         return spark.createDataFrame([], schema)
-    paths = [f"{out}/seq={s}" for s in committed]
-    return spark.read.parquet(*paths)
+    with_seq = T.StructType(schema.fields + [T.StructField("seq", T.LongType())])
+    rows = spark.read.schema(with_seq).parquet(out)
+    return rows.where(F.col("seq").isin(committed)).drop("seq")
 
 
 def run_scorecard_upsert(
@@ -169,12 +216,22 @@ def run_scorecard_upsert(
     directorate: str = "",
     community: str = DEFAULT_COMMUNITY,
 ) -> DataFrame:
-    """Merge each pending batch into the pillar target; return the target."""
+    """Merge each pending batch into the pillar target; return the target.
+
+    The pending rows are summarised once per (batch, team, check) in a single
+    scan; the merge loop then works on those partial sums only.
+    """
     ledger = Ledger(spark, state_dir)
-    for seq, window, files in _batches(spark, workbooks, ledger, batch_days, max_batches):
-        require_headers(files, SCORE_COLUMNS, "scorecard merge")
-        batch_rows = ingest_for_score(assessments, files)
-        batch_summary = status_summary(filter_rows(batch_rows, directorate, community))
+    files, order, bad = plan_batches(spark, workbooks, ledger, batch_days, max_batches, SCORE_COLUMNS)
+    good = [(w, s) for w, s in order if bad is None or s < bad]
+    if good:
+        chosen = files.where(F.col("seq") <= good[-1][1])
+        rows = tag_source(
+            assessments.join(sized_broadcast(chosen.select("source_path", "seq")), "source_path")
+        )
+        partials = status_summary(filter_rows(rows, directorate, community), ["seq"]).transform(durable)
+    for window, seq in good:
+        batch_summary = partials.where(F.col("seq") == seq).drop("seq")
         last = ledger.last_seq()
         previous = _version(spark, state_dir, "summary", last, batch_summary.schema)
         summary = (
@@ -192,7 +249,8 @@ def run_scorecard_upsert(
         kept = _version(spark, state_dir, "target", last, target_schema).join(touched, TEAM_KEYS, "left_anti")
         target = kept.unionByName(fresh).select(*PILLAR_COLUMNS)
         target.write.mode("overwrite").parquet(f"{state_dir}/target/seq={seq}")
-        ledger.commit(seq, window, files.select("file_id"))
+        ledger.commit_batches(files.where(F.col("seq") == seq))
+    _fail_on(files, bad, SCORE_COLUMNS, "scorecard merge")
     last = ledger.last_seq()
     if last is None:
         empty_summary = status_summary(filter_rows(ingest_for_score(assessments, workbooks.limit(0))))

@@ -142,6 +142,20 @@ def tag_source(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"source_file": name, "directorate": directorate_of_file(name)})
 
 
+def listed_rows(assessments: DataFrame, workbooks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Rows of the files ``workbooks`` lists, tagged, with ``carry`` columns
+    of their file; optional columns a file's header lacks are null."""
+    files = workbooks.select("source_path", F.col("header").alias("_header"), *carry)
+    joined = assessments.join(sized_broadcast(files), "source_path", "inner")
+    optional = [c for c in ASSESSMENT_COLUMNS if c not in ("source_path", "sheet_row", *INGEST_COLUMNS)]
+    masked = joined.withColumns(
+        {c: F.when(F.array_contains("_header", c), F.col(c)) for c in optional}
+    )
+    return tag_source(masked.select(*ASSESSMENT_COLUMNS, *carry)).select(
+        *ASSESSMENT_COLUMNS, "source_file", "directorate", *carry
+    )
+
+
 def ingest(assessments: DataFrame, workbooks: DataFrame) -> DataFrame:
     """All rows of the listed files, tagged, after checking every header.
 
@@ -149,10 +163,4 @@ def ingest(assessments: DataFrame, workbooks: DataFrame) -> DataFrame:
     that a file's header lacks are null on its rows.
     """
     require_headers(workbooks, INGEST_COLUMNS, "ingest")
-    files = workbooks.select("source_path", F.col("header").alias("_header"))
-    joined = assessments.join(sized_broadcast(files), "source_path", "inner")
-    optional = [c for c in ASSESSMENT_COLUMNS if c not in ("source_path", "sheet_row", *INGEST_COLUMNS)]
-    masked = joined.withColumns(
-        {c: F.when(F.array_contains("_header", c), F.col(c)) for c in optional}
-    )
-    return tag_source(masked.select(*ASSESSMENT_COLUMNS))
+    return listed_rows(assessments, workbooks)

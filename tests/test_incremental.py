@@ -108,3 +108,19 @@ def test_stream_repair_and_pillars_resume(spark, small_dir, landing, scratch):
 def test_report_entry_points_for_streams(spark, small_dir):
     con = compare.duck(small_dir)
     assert compare.diff(reports.stream_status_summary(spark, small_dir), con, ORACLE_SQL["status_summary"]) is None
+
+
+def test_ingest_commits_batches_before_a_bad_header(spark, scratch):
+    import golden
+
+    from pillarscore.sources.tables import HeaderError
+
+    header_b = [c for c in golden.HEADER if c != "status"]
+    wb = golden.workbooks(spark).withColumn(
+        "header", F.when(F.col("file_id") == 2, F.array(*[F.lit(c) for c in header_b])).otherwise(F.col("header"))
+    )
+    with pytest.raises(HeaderError):
+        incremental.run_incremental_ingest(spark, golden.assessments(spark), wb, scratch)
+    assert [r.file_id for r in incremental.Ledger(spark, scratch).processed_files().collect()] == [1]
+    rows = incremental.committed_rows(spark, incremental.Ledger(spark, scratch), f"{scratch}/rows", golden.assessments(spark))
+    assert rows.count() == 12
