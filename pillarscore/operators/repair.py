@@ -124,3 +124,39 @@ def unmapped_codes(rows: DataFrame, lookup: DataFrame, per_file: bool = True) ->
     return unresolved.groupBy(*keys, clean_text("app_code").alias("app_code")).agg(
         F.count(F.lit(1)).alias("rows")
     )
+
+
+def repair_audit(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One grouped count per file that serves both repair audits.
+
+    Groups by (file, unidentified, repaired, listed code of unmapped rows), so
+    ``repair_counts`` and ``unmapped_codes`` can both be derived from it with
+    a single pass over the check rows.
+    """
+    joined = with_lookup(rows.select("source_path", "squad", "app_code"), lookup)
+    repaired = F.col("_unidentified") & F.col("_map_squad").isNotNull()
+    unmapped_code = F.when(
+        F.col("_unidentified") & ~repaired & F.col("app_code").isNotNull(), clean_text("app_code")
+    )
+    return joined.groupBy(
+        "source_path",
+        F.col("_unidentified").alias("unidentified"),
+        repaired.alias("repaired"),
+        unmapped_code.alias("unmapped_code"),
+    ).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def counts_from_audit(audit: DataFrame) -> DataFrame:
+    return audit.groupBy("source_path").agg(
+        F.sum("rows").alias("rows"),
+        F.sum(F.when(F.col("unidentified"), F.col("rows")).otherwise(0)).alias("unidentified_rows"),
+        F.sum(F.when(F.col("repaired"), F.col("rows")).otherwise(0)).alias("repaired_rows"),
+    )
+
+
+def unmapped_from_audit(audit: DataFrame) -> DataFrame:
+    return (
+        audit.where(F.col("unmapped_code").isNotNull())
+        .groupBy("source_path", F.col("unmapped_code").alias("app_code"))
+        .agg(F.sum("rows").alias("rows"))
+    )

@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarscore.functions import REPAIRED_SUFFIX, file_name_of, strip_extension
-from pillarscore.operators.repair import prepare_code_map, repair_counts, repair_rows, unmapped_codes
+from pillarscore.operators.repair import (
+    counts_from_audit,
+    prepare_code_map,
+    repair_audit,
+    repair_rows,
+    unmapped_from_audit,
+)
+from pillarscore.session import durable
 from pillarscore.sources.sinks import publish, write_table
 from pillarscore.sources.tables import REPAIR_COLUMNS, require_headers
 
@@ -47,6 +54,7 @@ def run_repair_job(
     write_table(repaired, f"{output_dir}/files", partition_by=["target_file"])
     schema = repaired.schema
     rows = spark.read.schema(schema).parquet(f"{output_dir}/files").drop("target_file")
-    counts = publish(spark, repair_counts(assessments, lookup), f"{output_dir}/repair_counts")
-    unmapped = publish(spark, unmapped_codes(assessments, lookup), f"{output_dir}/unmapped_codes")
+    audit = repair_audit(assessments, lookup).transform(durable)
+    counts = publish(spark, counts_from_audit(audit), f"{output_dir}/repair_counts")
+    unmapped = publish(spark, unmapped_from_audit(audit), f"{output_dir}/unmapped_codes")
     return RepairReport(rows=rows, counts=counts, unmapped=unmapped, lookup=lookup)

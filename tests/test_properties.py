@@ -53,3 +53,13 @@ def test_measures_are_conserved_without_duplicate_weights(spark):
     s = summary.agg(F.sum("passed"), F.sum("failed")).first()
     p = pillars.agg(F.sum("passed"), F.sum("failed")).first()
     assert tuple(s) == tuple(p)
+
+
+def test_single_pass_repair_audit_equals_separate_audits(spark, odd_dir):
+    from pillarscore.operators import repair
+
+    rows = read_table(spark, odd_dir, "assessments")
+    lookup = prepare_code_map(read_table(spark, odd_dir, "code_map"))
+    audit = repair.repair_audit(rows, lookup)
+    assert compare.diff_rows(repair.counts_from_audit(audit).collect(), repair.repair_counts(rows, lookup).collect()) is None
+    assert compare.diff_rows(repair.unmapped_from_audit(audit).collect(), repair.unmapped_codes(rows, lookup).collect()) is None
