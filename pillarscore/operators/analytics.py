@@ -24,9 +24,9 @@ from pillarscore.operators.ranking import top_per_group
 from pillarscore.operators.repair import is_unidentified
 from pillarscore.operators.scoring import (
     PILLAR_KEYS,
-    SUMMARY_KEYS,
     TEAM_KEYS,
     UNCONFIGURED_PILLAR,
+    scorable_rows,
 )
 
 # Scores are compared after rounding to this many places, so that summation
@@ -194,8 +194,7 @@ def unknown_statuses(rows: DataFrame) -> DataFrame:
 
 
 def cross_directorate_teams(filtered: DataFrame) -> DataFrame:
-    scorable = measured(filtered, *SUMMARY_KEYS, "directorate").dropna(subset=SUMMARY_KEYS)
-    per_team = scorable.groupBy(*TEAM_KEYS).agg(
+    per_team = scorable_rows(filtered).groupBy(*TEAM_KEYS).agg(
         F.sort_array(F.collect_set("directorate")).alias("directorates"),
         F.count(F.lit(1)).alias("rows"),
     )

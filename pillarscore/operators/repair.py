@@ -86,7 +86,7 @@ def with_lookup(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     return keyed.join(sized_broadcast(dim), ["_candidate", "_key"], "left").drop("_candidate")
 
 
-def repair_rows(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def repair_owners(rows: DataFrame, lookup: DataFrame) -> DataFrame:
     """All rows with owners repaired and ``repaired`` marking the changes."""
     joined = with_lookup(rows, lookup)
     repaired = F.col("_unidentified") & F.col("_map_squad").isNotNull()

@@ -76,6 +76,18 @@ def matches_argument(value: Column, argument: str | None) -> Column | None:
     return cond
 
 
+def filter_directorate(rows: DataFrame, directorate: str = "") -> DataFrame:
+    """Rows of one file-derived directorate (``''`` keeps all rows)."""
+    cond = matches_argument(F.col("directorate"), directorate)
+    return rows if cond is None else rows.where(cond)
+
+
+def filter_community(rows: DataFrame, community: str = DEFAULT_COMMUNITY) -> DataFrame:
+    """Rows of one community (``''`` keeps all rows); raw text is kept."""
+    cond = matches_argument(F.col("community"), community)
+    return rows if cond is None else rows.where(cond)
+
+
 def filter_rows(
     rows: DataFrame, directorate: str = "", community: str = DEFAULT_COMMUNITY
 ) -> DataFrame:
@@ -83,19 +95,21 @@ def filter_rows(
 
     ``rows`` must already carry the file-derived ``directorate`` column.
     """
-    for cond in (
-        matches_argument(F.col("directorate"), directorate),
-        matches_argument(F.col("community"), community),
-    ):
-        if cond is not None:
-            rows = rows.where(cond)
-    return rows
+    return filter_community(filter_directorate(rows, directorate), community)
 
 
 def _weighted(value: str, weight: str) -> Column:
     return F.col(value) * F.col(weight) / F.lit(100.0)
 
 
+def scorable_rows(rows: DataFrame) -> DataFrame:
+    """Rows that reach the summary: a recognised status and all four keys."""
+    present = F.col(SUMMARY_KEYS[0]).isNotNull()
+    for k in SUMMARY_KEYS[1:]:
+        present = present & F.col(k).isNotNull()
+    return rows.where(present & canonical_status("status").isNotNull())
+
+
 def scorable_measures(rows: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Rows with a recognised status and all four keys, as (keys, measure, value)."""
     keys = [*extra_keys, *SUMMARY_KEYS]
@@ -178,15 +192,11 @@ def requirement_result() -> Column:
     )
 
 
-def requirement_scores(
-    summary: DataFrame, weights: DataFrame, extra_keys: Sequence[str] = (), broadcast: bool | None = None
-) -> DataFrame:
-    """Attach weights on exact (indicator, requirement) and score each row.
+def attach_weights(summary: DataFrame, weights: DataFrame, broadcast: bool | None = None) -> DataFrame:
+    """Left-join summary rows to the flat weights on exact (indicator, requirement).
 
-    A pair configured k times gives k rows with the full measures each; an
-    unmatched pair lands in ``Nao configurado`` with zero weights. The weights
-    are broadcast when their size is proven small; pass ``broadcast=False``
-    when the caller has already sized (and marked) them.
+    A null pillar becomes ``Nao configurado`` and null weights become 0. No
+    null-safe equality is needed: summary keys are never null.
     """
     dim = weights.select(*WEIGHT_COLUMNS)
     if broadcast is None:
@@ -194,14 +204,27 @@ def requirement_scores(
     elif broadcast:
         dim = F.broadcast(dim)
     joined = summary.join(dim, ["indicator", "requirement"], "left")
-    scored = joined.withColumns(
+    return joined.withColumns(
         {
             "pillar": F.coalesce(F.col("pillar"), F.lit(UNCONFIGURED_PILLAR)),
             "pillar_weight": F.coalesce(F.col("pillar_weight"), F.lit(0.0)),
             "indicator_weight": F.coalesce(F.col("indicator_weight"), F.lit(0.0)),
             "requirement_weight": F.coalesce(F.col("requirement_weight"), F.lit(0.0)),
         }
-    ).withColumn("result", requirement_result())
+    )
+
+
+def requirement_scores(
+    summary: DataFrame, weights: DataFrame, extra_keys: Sequence[str] = (), broadcast: bool | None = None
+) -> DataFrame:
+    """Attach weights on exact (indicator, requirement) and score each row.
+
+    A pair configured k times gives k rows with the full measures each; an
+    unmatched pair lands in ``Nao configurado`` with zero weights. The weights
+    are broadcast when their size is proven small; pass ``broadcast=False``
+    when the caller has already sized (and marked) them.
+    """
+    scored = attach_weights(summary, weights, broadcast).withColumn("result", requirement_result())
     scored = scored.withColumn("requirement_score", _weighted("result", "requirement_weight"))
     return scored.select(*extra_keys, *REQUIREMENT_COLUMNS)
 

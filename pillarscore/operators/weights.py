@@ -74,6 +74,16 @@ def split_weights(counts: DataFrame, count_col: str = "pillar_count") -> DataFra
     ).drop("_share", "_rest")
 
 
+def equal_pillar_weights(spark, pillar_count: int = DEFAULT_PILLAR_COUNT) -> DataFrame:
+    """``pillar_count`` pillars sharing 100 percent; the last takes the remainder."""
+    if pillar_count <= 0:
+        raise ValueError(f"pillar count must be positive, got {pillar_count}")
+    counts = spark.range(1).select(F.lit(pillar_count).alias("pillar_count"))
+    return split_weights(counts).select(
+        "pillar_index", F.col("pillar_name").alias("pillar"), "pillar_weight"
+    )
+
+
 def suggest_weights(inventory: DataFrame, pillar_count: int = DEFAULT_PILLAR_COUNT) -> DataFrame:
     """Flat suggested hierarchy: every pair under pillar 1, other pillars empty.
 
@@ -83,12 +93,7 @@ def suggest_weights(inventory: DataFrame, pillar_count: int = DEFAULT_PILLAR_COU
     """
     if pillar_count <= 0:
         raise ValueError(f"pillar count must be positive, got {pillar_count}")
-    spark = inventory.sparkSession
-    pillars = split_weights(
-        spark.range(1).select(F.lit(pillar_count).alias("pillar_count"))
-    ).select(
-        F.col("pillar_index"), F.col("pillar_name").alias("pillar"), "pillar_weight"
-    )
+    pillars = equal_pillar_weights(inventory.sparkSession, pillar_count)
     pairs = equal_requirement_weights(inventory).select(
         F.lit(1).cast("int").alias("pillar_index"),
         "indicator",

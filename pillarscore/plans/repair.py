@@ -19,7 +19,7 @@ from pillarscore.operators.repair import (
     counts_from_audit,
     prepare_code_map,
     repair_audit,
-    repair_rows,
+    repair_owners,
     unmapped_from_audit,
 )
 from pillarscore.session import durable
@@ -50,7 +50,7 @@ def run_repair_job(
 ) -> RepairReport:
     require_headers(workbooks, REPAIR_COLUMNS, "repair")
     lookup = publish(spark, prepare_code_map(code_map), f"{output_dir}/lookup")
-    repaired = repair_rows(assessments, lookup).withColumn("target_file", target_file())
+    repaired = repair_owners(assessments, lookup).withColumn("target_file", target_file())
     write_table(repaired, f"{output_dir}/files", partition_by=["target_file"])
     schema = repaired.schema
     rows = spark.read.schema(schema).parquet(f"{output_dir}/files").drop("target_file")

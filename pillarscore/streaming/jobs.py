@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from pillarscore.functions import UNIDENTIFIED_SQUAD, canonical_status, clean_text, normalize_text, to_number
 from pillarscore.operators.analytics import utc_date
-from pillarscore.operators.repair import repair_rows
+from pillarscore.operators.repair import repair_owners
 from pillarscore.operators.scoring import (
     DEFAULT_COMMUNITY,
     MEASURE_COLUMNS,
@@ -188,7 +188,7 @@ def stream_repair(rows: DataFrame, lookup: DataFrame, state_dir: str) -> DataFra
     """Append every arriving row, repaired, to a file sink; return the sink."""
     spark = rows.sparkSession
     dim = lookup.transform(durable)
-    repaired = repair_rows(rows, dim)
+    repaired = repair_owners(rows, dim)
     out = f"{state_dir}/rows"
     writer = repaired.writeStream.format("parquet").option("path", out).outputMode("append")
     _run(writer, f"{state_dir}/checkpoint")

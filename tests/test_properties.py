@@ -7,7 +7,7 @@ import compare
 import golden
 from pyspark.sql import functions as F
 
-from pillarscore.operators.repair import prepare_code_map, repair_rows
+from pillarscore.operators.repair import prepare_code_map, repair_owners
 from pillarscore.operators.scoring import (
     filter_rows,
     flatten_weights,
@@ -30,7 +30,7 @@ def test_summary_ignores_order_and_partitioning(spark, odd_dir):
 def test_repair_keeps_row_count(spark, odd_dir):
     rows = read_table(spark, odd_dir, "assessments")
     lookup = prepare_code_map(read_table(spark, odd_dir, "code_map"))
-    out = repair_rows(rows, lookup)
+    out = repair_owners(rows, lookup)
     assert out.count() == rows.count()
     changed = out.where(~F.col("repaired"))
     assert changed.count() == rows.count() - out.where("repaired").count()
