@@ -17,22 +17,29 @@ from pyspark.sql import functions as F
 # Dimensions up to this many rows are broadcast; larger ones are shuffled.
 BROADCAST_ROW_LIMIT = 2_000_000
 
+# Private folders of local sessions started without a shared folder.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, without a trailing slash."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    """The cluster's shared checkpoint folder, without a trailing slash.
+
+    Taken from ``spark.checkpoint.dir``, else from a checkpoint folder already
+    set on the context. Only a local session without either gets a private
+    temporary folder (one per application); a cluster session is refused.
+    """
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+        if not (sc.master or "").startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; jobs need a shared folder for their output"
             )
-        root = tempfile.mkdtemp(prefix="pillarscore-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="pillarscore-")
+        root = _LOCAL_ROOTS[sc.applicationId]
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
