@@ -71,3 +71,14 @@ def durable(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint()
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a fresh shared folder and read back.
+
+    Like ``durable`` it cuts the lineage, but computes ``df`` only once and
+    lets later steps read single columns. Suits large intermediate tables.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
