@@ -48,7 +48,7 @@ def chunk_starts(data: np.ndarray) -> np.ndarray:
 
 def _cut(bits: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in exchange.blocks(batches):
             found = []
             for doc, text in zip(exchange.ids_of(batch["doc_id"]), batch["text"]):
                 if not text:

@@ -18,7 +18,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 # Documents for each range of keys; ranges are a power of two.
-DOCS_PER_RANGE = 1000
+DOCS_PER_RANGE = 2000
+
+# Texts are worked on in blocks of about this many characters.
+BLOCK_CHARS = 4_000_000
 
 # The owner of a key: the document's id and a checksum of its text, which
 # keeps rows apart that share an id. A null id sorts before all others.
@@ -32,6 +35,17 @@ def range_bits(documents: DataFrame) -> int:
     return max(4, (max(1, documents.count() // DOCS_PER_RANGE) - 1).bit_length())
 
 
+def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows in frames whose texts are a bounded number of characters.
+
+    A single text is never divided.
+    """
+    for batch in batches:
+        ends = batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
+        for _, block in batch.groupby(ends.to_numpy(), sort=False):
+            yield block
+
+
 def ids_of(column: pd.Series) -> np.ndarray:
     """Document ids with nulls as ``NULL_ID``."""
     return np.array([NULL_ID if pd.isna(x) else int(x) for x in column], np.int64)
@@ -57,21 +71,30 @@ def join_keys(part: int, low: np.ndarray, high: np.ndarray) -> np.ndarray:
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Equally long arrays as one byte string, column after column."""
-    return b"".join(np.ascontiguousarray(c).tobytes() for c in columns)
+    """Equally long arrays as one byte string, column after column.
+
+    Each column is stored byte by byte (all lowest bytes first), so that the
+    shuffle's compression finds the bytes that hardly change.
+    """
+    return b"".join(c.view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns)
 
 
 def unpack(bodies: list[bytes], kinds: list) -> list[np.ndarray]:
     """The columns of several packed byte strings, each put end to end."""
     kinds = [np.dtype(k) for k in kinds]
     width = sum(k.itemsize for k in kinds)
-    parts: list[list[np.ndarray]] = [[np.zeros(0, k)] for k in kinds]
-    for body in bodies:
-        rows, at = len(body) // width, 0
-        for part, kind in zip(parts, kinds):
-            part.append(np.frombuffer(body, kind, rows, at))
-            at += rows * kind.itemsize
-    return [np.concatenate(p) for p in parts]
+    sizes = [len(body) // width for body in bodies]
+    out = [np.empty(sum(sizes), k) for k in kinds]
+    row = 0
+    for body, rows in zip(bodies, sizes):
+        at = 0
+        for column in out:
+            size = column.itemsize
+            planes = np.frombuffer(body, np.uint8, rows * size, at).reshape(size, rows)
+            column[row : row + rows].view(np.uint8).reshape(rows, size)[:] = planes.T
+            at += rows * size
+        row += rows
+    return out
 
 
 def parcels(part: np.ndarray, columns: list[np.ndarray], kind: int = 0) -> Iterator[tuple[int, int, bytes]]:

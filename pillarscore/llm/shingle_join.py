@@ -67,7 +67,7 @@ def _owner_part(doc: np.ndarray, bits: int) -> np.ndarray:
 
 def _send(bits: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in exchange.blocks(batches):
             raw = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]]
             sets = [shingle_set(r) for r in raw]
             sizes = np.array([len(s) for s in sets], np.int64)
