@@ -13,7 +13,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillarscore.llm import benchmark_leaks, chunk_dedup, compression_rules, cutting_stock, shingle_join
+from pillarscore.llm import (
+    benchmark_leaks,
+    chunk_dedup,
+    compression_rules,
+    cutting_stock,
+    page_diff,
+    shingle_join,
+    suffix_dedup,
+    token_planes,
+    toxicity_chain,
+)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -24,6 +34,27 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files and report what the files hold."""
+    documents = _read(spark, data_dir, "documents")
+    return token_planes.token_positions(documents, tokenizer_file("byte_bpe_50k.json"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_diff.main_text(_read(spark, data_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity probabilities and verdict."""
+    return toxicity_chain.toxicity(_read(spark, data_dir, "documents"), _read(spark, data_dir, "labels"))
+
+
+def without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what is left without strings that start earlier, too."""
+    return suffix_dedup.remove_repeated_strings(_read(spark, data_dir, "documents")).drop("kept")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in packed sequences."""
     documents = _read(spark, data_dir, "documents")
