@@ -174,17 +174,35 @@ def _hub_pairs(postings: DataFrame, seed: int) -> DataFrame:
     return met.groupBy(F.col("set").alias("a")).agg(F.min("hub").alias("hub")).select("a", "hub.b")
 
 
-def _open_pairs(postings: DataFrame, labels: DataFrame) -> DataFrame:
-    """Candidate pairs of sets that no chain of links connects yet.
+def _labelled(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """Postings in shingles where several components meet.
 
-    In each shingle's list, the largest component need not be compared within
-    itself, so its members only meet the sets of other components.
+    Adds each set's component and the largest one in the shingle's list.
     """
     labels = labels.withColumnRenamed("node", "set")
     p = postings.join(labels, "set", "left").withColumn("label", F.coalesce("label", "set"))
     sizes = p.groupBy("shingle", "label").agg(F.count("*").alias("size"))
     main = sizes.groupBy("shingle").agg(F.max_by("label", F.struct("size", "label")).alias("main"), F.count("*").alias("groups"))
-    p = p.join(main.where("groups > 1"), "shingle").transform(staged, "open-postings")
+    return p.join(main.where("groups > 1"), "shingle").transform(staged, "open-postings")
+
+
+def _outsider_pairs(p: DataFrame) -> DataFrame:
+    """Sets outside a list's largest component, with one member of it each.
+
+    Every shingle has a member of its own, so a set meets many of them.
+    """
+    member = F.struct(F.xxhash64("set", "shingle").alias("rank"), F.col("set").alias("b"), F.col("n").alias("m"))
+    members = p.where("label = main").groupBy("shingle").agg(F.min(member).alias("hub"))
+    met = p.where("label != main").join(members, "shingle").where(_fits("n", "hub.m"))
+    return met.select(F.col("set").alias("a"), "hub.b").distinct()
+
+
+def _open_pairs(p: DataFrame) -> DataFrame:
+    """Candidate pairs of sets that no chain of links connects yet.
+
+    In each shingle's list, the largest component need not be compared within
+    itself, so its members only meet the sets of other components.
+    """
     x, y = p.where("label != main").alias("x"), p.alias("y")
     # Nothing before the first common shingle is shared: what follows is all.
     suffix = F.aggregate(F.zip_with("x.after", "y.after", lambda v, w: F.least(v, w)), F.lit(1), lambda s, v: s + v)
@@ -236,7 +254,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         hubs = hubs.union(_hub_pairs(postings, seed))
     links = _verified(hubs.distinct(), sets).transform(staged, "hub-links")
     labels = component_labels(links)
-    rest = _verified(_open_pairs(postings, labels), sets)
+    more = _verified(_outsider_pairs(_labelled(postings, labels)), sets)
+    links = links.union(more).transform(staged, "hub-links")
+    labels = component_labels(links)
+    rest = _verified(_open_pairs(_labelled(postings, labels)), sets)
     labels = component_labels(links.union(rest))
 
     rows = found.join(labels.withColumnRenamed("node", "set"), "set", "left")
