@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pillarscore.llm.numbering import numbered
 from pillarscore.llm.tokens import word_encoder
+from pillarscore.session import staged
 
 SEQUENCE_TOKENS = 4096
 END_ID = 2
@@ -170,4 +171,5 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
 
 def pack_documents(documents: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
     """Encode whole documents and pack them into sequences of 4096 tokens."""
-    return pack(pieces(documents, tokenizer, with_ids=with_ids))
+    # Written first: sorting by range would encode all texts a second time.
+    return pack(staged(pieces(documents, tokenizer, with_ids=with_ids), "token-pieces"))
