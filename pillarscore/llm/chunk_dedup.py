@@ -82,7 +82,9 @@ def _repeats(bits: int):
         same = np.diff(keys[order]) == 0
         some = order[np.append(same, False) | np.append(False, same)]
         some = some[np.lexsort((start[some], crc[some], doc[some], keys[some]))]
-        later = some[1:][np.diff(keys[some]) == 0]
+        # Rows given twice sent their chunks twice: those are no repeats.
+        other = np.any([np.diff(c[some]) != 0 for c in (doc, crc, start)], axis=0)
+        later = some[1:][(np.diff(keys[some]) == 0) & other]
         to = (doc[later].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)
         columns = [doc[later], crc[later], start[later], end[later]]
         return exchange.frame(list(exchange.parcels(to.astype(np.int64), columns)))

@@ -102,7 +102,10 @@ def _by_document(kinds: list, at: int):
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         columns = exchange.unpack(list(rows["body"]), kinds)
         doc, crc = columns[at], columns[at + 1]
-        order = np.lexsort((columns[at + 2], crc, doc))
+        order = np.lexsort((columns[at + 3], columns[at + 2], crc, doc))
+        # Rows given twice sent their entries twice.
+        new = np.any([np.diff(c[order]) != 0 for c in columns[at : at + 4]], axis=0) if len(doc) else []
+        order = order[np.append(True, new)] if len(doc) else order
         columns, doc, crc = [c[order] for c in columns], doc[order], crc[order]
         first = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (crc[1:] != crc[:-1]))) if len(doc) else []
         ends = np.append(first[1:], len(doc)).astype(int) if len(doc) else []
