@@ -16,7 +16,9 @@ from pillarscore.session import staged
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """Per node that has an edge to another node: ``label``, its smallest node.
+    """``node`` and ``label``, the smallest node of its component.
+
+    Has a row for every node with an edge, except the smallest ones themselves.
 
     ``edges`` has two columns of one orderable type; direction, repeated edges
     and loops do not matter, and edges with a null end are ignored.

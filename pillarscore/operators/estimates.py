@@ -76,6 +76,13 @@ def _median_of_counts(counts: DataFrame, group: list[str], value: str, count: st
     return picked.groupBy(*group).agg(((F.max("_a") + F.max("_b")) / 2).alias(name))
 
 
+def _join_nullable(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys`` in which null keys match each other."""
+    same = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys]
+    joined = left.alias("l").join(right.alias("r"), same)
+    return joined.select("l.*", *(f"r.{c}" for c in right.columns if c not in keys))
+
+
 def quantity_outliers(filtered: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Count rows far from their check's median, measured in MADs."""
     group = ["indicator", "requirement", "status"]
@@ -91,12 +98,12 @@ def quantity_outliers(filtered: DataFrame, threshold: float = 10.0) -> DataFrame
     values = rows.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("_c")).transform(durable)
     medians = _median_of_counts(values, group, "value", "_c", "median")
     devs = (
-        values.join(medians, group)
+        _join_nullable(values, medians, group)
         .withColumn("_d", F.abs(F.col("value") - F.col("median")))
         .groupBy(*group, "_d")
         .agg(F.sum("_c").alias("_c"))
     )
     mads = _median_of_counts(devs, group, "_d", "_c", "mad")
-    stats = medians.join(mads, group).where(F.col("mad") > 0).transform(durable)
-    flagged = rows.join(sized_broadcast(stats), group).where(F.abs(F.col("value") - F.col("median")) / F.col("mad") > threshold)
+    stats = _join_nullable(medians, mads, group).where(F.col("mad") > 0).transform(durable)
+    flagged = _join_nullable(rows, sized_broadcast(stats), group).where(F.abs(F.col("value") - F.col("median")) / F.col("mad") > threshold)
     return flagged.select("source_path", "sheet_row", "indicator", "requirement", "status", "value", "median", "mad")

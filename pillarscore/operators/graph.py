@@ -1,12 +1,7 @@
 """Connected components of the code-team ownership graph.
 
 Nodes are application codes and identified teams; an edge joins a code and a
-team that share an identified row. Components are found by min-label
-propagation on the bipartite edge list: each round every team takes the
-smallest label among its codes and every code the smallest label among its
-teams, until no label changes. Each round is two joins and two aggregations
-over the distinct edges, and the labels are checkpointed so lineage stays
-short however many rounds the graph needs.
+team that share an identified row.
 """
 
 from __future__ import annotations
@@ -16,11 +11,9 @@ from pyspark.sql import functions as F
 
 from pillarscore.functions import normalize_text
 from pillarscore.operators.analytics import identified
+from pillarscore.operators.components import component_labels
 from pillarscore.session import durable
 
-MAX_ROUNDS = 1_000
-
-
 def ownership_edges(assessments: DataFrame) -> DataFrame:
     rows = identified(assessments).select(
         normalize_text("app_code").alias("code"), normalize_text("squad").alias("team")
@@ -28,24 +21,16 @@ def ownership_edges(assessments: DataFrame) -> DataFrame:
     return rows.where(F.col("code") != "").distinct()
 
 
-def connected_codes(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_codes(edges: DataFrame) -> DataFrame:
     """Per code: ``cluster`` = smallest code of its component, and sizes."""
     edges = edges.transform(durable)
-    labels = edges.select("code").distinct().withColumn("label", F.col("code")).transform(durable)
-    for _ in range(max_rounds):
-        team_labels = edges.join(labels, "code").groupBy("team").agg(F.min("label").alias("tlabel"))
-        proposed = edges.join(team_labels, "team").groupBy("code").agg(F.min("tlabel").alias("new"))
-        updated = (
-            labels.join(proposed, "code", "left")
-            .select("code", F.least("label", F.coalesce("new", "label")).alias("label"), F.col("label").alias("_old"))
-            .transform(durable)
-        )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("code", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"ownership clusters did not converge in {max_rounds} rounds")
+    # Codes sort before teams, so a component's smallest node is a code.
+    nodes = edges.select(F.concat(F.lit("c"), "code").alias("code"), F.concat(F.lit("t"), "team").alias("team"))
+    found = component_labels(nodes).where(F.col("node").startswith("c"))
+    found = found.select(F.substring("node", 2, 2**30).alias("code"), F.substring("label", 2, 2**30).alias("label"))
+    # A component's smallest code is no node of its own in the labels.
+    labels = edges.select("code").distinct().join(found, "code", "left")
+    labels = labels.withColumn("label", F.coalesce("label", "code")).transform(durable)
     team_cluster = edges.join(labels, "code").groupBy("team").agg(F.min("label").alias("cluster"))
     squads = team_cluster.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_squads"))
     apps = labels.groupBy(F.col("label").alias("cluster")).agg(F.count(F.lit(1)).alias("cluster_apps"))

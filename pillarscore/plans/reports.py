@@ -492,7 +492,8 @@ def scorecard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = _assessments(spark, data_dir).schema
-    return stream_jobs.read_landing(spark, data_dir, schema, glob="assessments*.parquet")
+    # As a pattern, the path may name a single file or a folder of part files.
+    return stream_jobs.read_landing(spark, f"{data_dir.rstrip('/')}/assessments.parque[t]", schema)
 
 
 def stream_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:

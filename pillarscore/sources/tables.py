@@ -73,9 +73,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def missing_columns(header: str, required: Sequence[str]):
     """Array column of the ``required`` names absent from ``header``, in order."""
-    return F.filter(
+    # Unlike a membership test, this also works beside a null name.
+    return F.array_except(
         F.array(*[F.lit(c) for c in required]),
-        lambda c: ~F.array_contains(F.col(header), c),
+        F.coalesce(F.col(header), F.array().cast("array<string>")),
     )
 
 
@@ -92,7 +93,7 @@ def header_report(workbooks: DataFrame) -> DataFrame:
         missing_columns("header", REPAIR_COLUMNS).alias("missing_for_repair"),
         missing_columns("header", DISCOVER_COLUMNS).alias("missing_for_discover"),
         missing_columns("header", SCORE_COLUMNS).alias("missing_for_score"),
-        F.filter(F.col("header"), lambda c: ~F.array_contains(known, c)).alias("extra_columns"),
+        F.filter(F.col("header"), lambda c: c.isNull() | ~F.array_contains(known, c)).alias("extra_columns"),
     )
 
 

@@ -50,10 +50,16 @@ BATCH_COLUMN = "batch_id"
 
 
 def read_landing(
-    spark: SparkSession, landing_dir: str, schema: T.StructType, glob: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, landing_dir: str, schema: T.StructType, glob: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream of check rows from the Parquet files of ``landing_dir``."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    """Stream of check rows from the Parquet files of ``landing_dir``.
+
+    A micro-batch takes all files that are there unless ``files_per_batch``
+    limits it.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(landing_dir)
