@@ -5,10 +5,11 @@
    windows mostly share theirs, so a text becomes few fragments.
 2. Fragments whose hash occurs once in the corpus hold no repeat. The others
    are sent, with their bytes, to the task of their hash.
-3. There, equal fragments are reduced to the earliest. The suffixes at all
-   window starts of the rest are sorted: by their first eight bytes, then by
-   mergesort. A comparison finds the common length of two suffixes by binary
-   search over hashes of their prefixes, in a logarithmic number of steps.
+3. There, equal fragments are reduced to the earliest. Of the rest, all
+   suffixes whose first 100 bytes share their hash with another are sorted: by
+   their first eight bytes, then by mergesort. A comparison finds the common
+   length of two suffixes by binary search over hashes of their prefixes, in a
+   logarithmic number of steps.
    Neighbours with 100 bytes in common are compared byte by byte, so a hash
    collision cannot remove text.
 """
@@ -154,21 +155,36 @@ class Suffixes:
         self.prefix = prefix_hashes(self.data)
         self.inverse = powers(len(self.prefix))[1]
 
-    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Length of the common beginning, up to 100 bytes."""
-        low, high = np.zeros(len(a), np.int64), np.full(len(a), WINDOW)
+    def equal(self, a: np.ndarray, b: np.ndarray, size: np.ndarray | int = WINDOW) -> np.ndarray:
+        """Whether the first ``size`` bytes of two suffixes have equal hashes."""
+        x = (self.prefix[a + size] - self.prefix[a]) * self.inverse[a]
+        return x == (self.prefix[b + size] - self.prefix[b]) * self.inverse[b]
+
+    def compare(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Negative, 0 or positive as ``a`` sorts before, with or after ``b``.
+
+        Only the first 100 bytes count. The common beginning of unequal
+        suffixes is found by binary search.
+        """
+        out = np.zeros(len(a), np.int16)
+        differ = np.flatnonzero(~self.equal(a, b))
+        a, b = a[differ], b[differ]
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), WINDOW - 1)
         while (low < high).any():
             middle = (low + high + 1) // 2
-            x = (self.prefix[a + middle] - self.prefix[a]) * self.inverse[a]
-            y = (self.prefix[b + middle] - self.prefix[b]) * self.inverse[b]
-            low = np.where(x == y, middle, low)
-            high = np.where(x == y, high, middle - 1)
-        return low
-
-    def less(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether suffix ``a`` sorts before ``b`` within 100 bytes."""
-        n = self.common(a, b)
-        return (n < WINDOW) & (self.data[a + n] < self.data[b + n])
+            same = self.equal(a, b, middle)
+            low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+        out[differ] = self.data[a + low].astype(np.int16) - self.data[b + low]
+        return out
+
+    def shared(self, starts: np.ndarray) -> np.ndarray:
+        """Which of ``starts`` begin a string whose hash others have, too."""
+        hashes = substring_hashes(self.prefix, starts, starts + WINDOW)
+        order = np.argsort(hashes)
+        same = np.diff(hashes[order]) == 0
+        out = np.zeros(len(starts), bool)
+        out[order] = np.append(same, False) | np.append(False, same)
+        return out
 
     def sort(self, starts: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """A stable order of ``starts`` by group, then by suffix.
@@ -194,7 +210,7 @@ class Suffixes:
                 middle = (low + high) // 2
                 theirs = starts[order[begin[at] + np.minimum(middle, size[at] - 1)]]
                 # Of equal suffixes, those of the left run come first.
-                after = np.where(run % 2 == 0, self.less(theirs, mine), ~self.less(mine, theirs))
+                after = self.compare(theirs, mine) < run % 2
                 low = np.where(open_ & after, middle + 1, low)
                 high = np.where(open_ & ~after, middle, high)
             to = begin[at] + (run - run % 2) * width + own % width + low - other
@@ -233,13 +249,14 @@ def _repeats(bits: int):
             inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             starts, owner = np.repeat(begins[left], n) + inside, np.repeat(left, n)
             where = first[owner] + inside
-            age = np.lexsort((where, crc[owner], doc[owner]))
-            starts, owner, where = starts[age], owner[age], where[age]
             suffixes = Suffixes(data)
+            some = np.flatnonzero(suffixes.shared(starts))
+            age = some[np.lexsort((where[some], crc[owner[some]], doc[owner[some]]))]
+            starts, owner, where = starts[age], owner[age], where[age]
             by_suffix = suffixes.sort(starts, keys[owner])
             a, b = by_suffix[:-1], by_suffix[1:]
             near = np.flatnonzero((keys[owner[a]] == keys[owner[b]]))
-            equal = near[suffixes.common(starts[a[near]], starts[b[near]]) == WINDOW]
+            equal = near[suffixes.equal(starts[a[near]], starts[b[near]])]
             for i in range(0, len(equal), 100_000):
                 part = equal[i : i + 100_000]
                 span = np.arange(WINDOW)
