@@ -3,11 +3,10 @@
 Files are taken in landing order, in landing-time windows (``batch_days``
 long), each file exactly once. A ledger under ``state_dir`` records every
 committed batch with its file ids; it is the durable record of processed
-files. A run numbers the pending batches, writes their rows in one job
-partitioned by batch number (replacing whatever a crashed attempt left in
-those partitions) and only then appends their ledger entries. Readers see
-only ledger-committed batches, so a stop at any point loses nothing and a
-replayed batch adds nothing twice. A file that lands late, even with rows
+files. A run numbers the pending batches, writes their rows in one job to a
+folder of its own and only then appends their ledger entries, which name that
+folder. Readers see only folders that the ledger names, so a stop at any
+point loses nothing and a replayed batch adds nothing twice. A file that lands late, even with rows
 collected long before, is simply pending until a run picks it up. Headers
 are checked per batch: batches before a failing one are committed, and the
 run then fails naming the bad files.
@@ -22,6 +21,7 @@ never deleted: a team's summary rows only ever grow.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +57,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("window", T.LongType()),
         T.StructField("file_ids", T.ArrayType(T.LongType())),
         T.StructField("committed_at", T.TimestampType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -79,8 +80,10 @@ class Ledger:
     def processed_files(self) -> DataFrame:
         return self.entries().select(F.explode("file_ids").alias("file_id"))
 
-    def committed(self) -> DataFrame:
-        return self.entries().select("seq")
+    def attempts(self) -> list[str]:
+        """Folders of the runs whose rows are committed, one for each run."""
+        rows = self.entries().where("attempt is not null").select("attempt").distinct().collect()
+        return sorted(r.attempt for r in rows)
 
     def next_seq(self) -> int:
         last = self.entries().agg(F.max("seq")).first()[0]
@@ -89,15 +92,17 @@ class Ledger:
     def last_seq(self) -> int | None:
         return self.entries().agg(F.max("seq")).first()[0]
 
-    def commit_batches(self, files: DataFrame) -> None:
+    def commit_batches(self, files: DataFrame, attempt: str | None = None) -> None:
         """Append one entry per batch of ``files`` (columns seq, _window,
-        file_id) in a single write, so the batches commit together."""
+        file_id) in a single write, so the batches commit together.
+        ``attempt`` names the folder that holds their rows."""
         entries = files.groupBy("seq", "_window").agg(F.sort_array(F.collect_list("file_id")).alias("file_ids"))
         entries = entries.select(
             F.col("seq").cast("long").alias("seq"),
             F.col("_window").cast("long").alias("window"),
             "file_ids",
             F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("committed_at"),
+            F.lit(attempt).cast("string").alias("attempt"),
         )
         entries.coalesce(1).write.mode("append").parquet(self.path)
 
@@ -124,7 +129,6 @@ def plan_batches(
     workbooks: DataFrame,
     ledger: Ledger,
     batch_days: int,
-    max_batches: int | None,
     required: list[str],
 ) -> tuple[DataFrame, list[tuple[int, int]], int | None]:
     """Pending files with their batch sequence number, the (window, seq)
@@ -134,8 +138,6 @@ def plan_batches(
     later ones wait until its files are fixed.
     """
     pending, windows = pending_windows(workbooks, ledger, batch_days)
-    if max_batches is not None:
-        windows = windows[:max_batches]
     start = ledger.next_seq()
     order = [(w, start + i) for i, w in enumerate(windows)]
     mapping = spark.createDataFrame(order, "_window long, seq long")
@@ -155,39 +157,31 @@ def run_incremental_ingest(
     workbooks: DataFrame,
     state_dir: str,
     batch_days: int = DEFAULT_BATCH_DAYS,
-    max_batches: int | None = None,
 ) -> DataFrame:
     """Ingest pending files in landing batches; return all committed rows.
 
-    All pending batches are written by one job, partitioned by batch number,
-    so the check rows are scanned once per run however many batches are
-    pending; a replay overwrites exactly the batches it rewrites. The ledger
-    entries are appended after the write. ``max_batches`` stops the run
-    early, as a stop would; the next call resumes after the last committed
-    batch.
+    All pending batches are written by one job, so the check rows are scanned
+    once per run however many batches are pending. The ledger entries are
+    appended after the write. A call with the ``state_dir`` of an earlier one
+    resumes after the last committed batch.
     """
     ledger = Ledger(spark, state_dir)
     out = f"{state_dir}/rows"
-    files, order, bad = plan_batches(spark, workbooks, ledger, batch_days, max_batches, INGEST_COLUMNS)
+    files, order, bad = plan_batches(spark, workbooks, ledger, batch_days, INGEST_COLUMNS)
     good = [(w, s) for w, s in order if bad is None or s < bad]
     if good:
         last_good = good[-1][1]
         chosen = files.where(F.col("seq") <= last_good)
-        rows = listed_rows(assessments, chosen, carry=["file_id", "loaded_at", "seq"])
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("seq")
-            .parquet(out)
-        )
-        ledger.commit_batches(chosen)
+        attempt = uuid.uuid4().hex
+        listed_rows(assessments, chosen, carry=["file_id", "loaded_at"]).write.parquet(f"{out}/{attempt}")
+        ledger.commit_batches(chosen, attempt)
     _fail_on(files, bad, INGEST_COLUMNS, "incremental ingest")
     return committed_rows(spark, ledger, out, assessments)
 
 
 def committed_rows(spark: SparkSession, ledger: Ledger, out: str, assessments: DataFrame) -> DataFrame:
-    """Rows of the ledger-committed batches only; anything an unfinished
-    attempt left in other batch folders is never read."""
+    """Rows of the ledger-committed batches only; folders of unfinished
+    attempts are never read."""
     schema = T.StructType(
         [assessments.schema[c] for c in ASSESSMENT_COLUMNS]
         + [
@@ -197,12 +191,10 @@ def committed_rows(spark: SparkSession, ledger: Ledger, out: str, assessments: D
             T.StructField("loaded_at", T.TimestampType()),
         ]
     )
-    committed = [r.seq for r in ledger.committed().collect()]
-    if not committed:
+    attempts = ledger.attempts()
+    if not attempts:
         return spark.createDataFrame([], schema)
-    with_seq = T.StructType(schema.fields + [T.StructField("seq", T.LongType())])
-    rows = spark.read.schema(with_seq).parquet(out)
-    return rows.where(F.col("seq").isin(committed)).drop("seq")
+    return spark.read.schema(schema).parquet(*(f"{out}/{a}" for a in attempts))
 
 
 def run_scorecard_upsert(
@@ -212,7 +204,6 @@ def run_scorecard_upsert(
     weights: DataFrame,
     state_dir: str,
     batch_days: int = DEFAULT_BATCH_DAYS,
-    max_batches: int | None = None,
     directorate: str = "",
     community: str = DEFAULT_COMMUNITY,
 ) -> DataFrame:
@@ -222,7 +213,7 @@ def run_scorecard_upsert(
     scan; the merge loop then works on those partial sums only.
     """
     ledger = Ledger(spark, state_dir)
-    files, order, bad = plan_batches(spark, workbooks, ledger, batch_days, max_batches, SCORE_COLUMNS)
+    files, order, bad = plan_batches(spark, workbooks, ledger, batch_days, SCORE_COLUMNS)
     good = [(w, s) for w, s in order if bad is None or s < bad]
     if good:
         chosen = files.where(F.col("seq") <= good[-1][1])

@@ -30,6 +30,7 @@ from pillarscore.plans.repair import run_repair_job
 from pillarscore.plans.score import run_score_job
 from pillarscore.session import durable, fresh_dir
 from pillarscore.sources import tables
+from pillarscore.sources.sinks import publish
 from pillarscore.sources.tables import read_table
 from pillarscore.streaming import jobs as stream_jobs
 
@@ -62,9 +63,22 @@ def indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.indicator_scores(requirements(spark, data_dir))
 
 
+def _require_score_headers(spark: SparkSession, data_dir: str) -> None:
+    """Fail as the score job does when a landed file lacks a scored column."""
+    tables.require_headers(read_table(spark, data_dir, "workbooks"), tables.SCORE_COLUMNS, "score")
+
+
+def _score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weights of a score, after the score job's checks of its input."""
+    _require_score_headers(spark, data_dir)
+    flat = _weights(spark, data_dir)
+    scoring.require_weights(flat)
+    return flat
+
+
 def pillars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pillar table of the default score, computed in one plan (no writes)."""
-    return scoring.pillar_scores(indicators(spark, data_dir))
+    return scoring.score(filtered(spark, data_dir), _score_weights(spark, data_dir))
 
 
 # Label forms and file tagging -------------------------------------------------
@@ -215,8 +229,9 @@ def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All rows of the listed files, tagged, after checking every header."""
-    return tables.ingest(_assessments(spark, data_dir), read_table(spark, data_dir, "workbooks"))
+    """Write all rows of the listed files as one tagged table; return it."""
+    rows = tables.ingest(_assessments(spark, data_dir), read_table(spark, data_dir, "workbooks"))
+    return publish(spark, rows, f"{fresh_dir(spark, 'ingest')}/unified")
 
 
 def similar_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +254,7 @@ def team_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_by_directorate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pillar table keyed also by file-derived directorate."""
-    return scoring.score(filtered(spark, data_dir), _weights(spark, data_dir), ["directorate"])
+    return scoring.score(filtered(spark, data_dir), _score_weights(spark, data_dir), ["directorate"])
 
 
 def monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,7 +264,7 @@ def monthly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_pillar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pillar table per UTC calendar month of check collection."""
-    return scoring.score(monthly_rows(spark, data_dir), _weights(spark, data_dir), ["month"])
+    return scoring.score(monthly_rows(spark, data_dir), _score_weights(spark, data_dir), ["month"])
 
 
 def pillar_score_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,17 +442,21 @@ def owner_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_with_suggested_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores under the weight hierarchy suggested from the data itself."""
+    _require_score_headers(spark, data_dir)
     inventory = weights.requirement_inventory(filtered(spark, data_dir))
     suggested = weights.suggest_weights(inventory).transform(durable)
     return scoring.score(filtered(spark, data_dir), suggested)
 
 
 def score_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores counting each sheet row of each file once."""
-    needed = ["source_path", "sheet_row", "community", "status", "quantity", *scoring.SUMMARY_KEYS]
-    unique = _assessments(spark, data_dir).select(*needed).dropDuplicates(["source_path", "sheet_row"])
-    rows = scoring.filter_rows(tables.tag_source(unique))
-    return scoring.score(rows, _weights(spark, data_dir))
+    """Scores counting each sheet row of each file once.
+
+    Copies of a sheet row are identical, so the filters go first and only the
+    rows they keep are compared.
+    """
+    needed = ["source_path", "sheet_row", "status", "quantity", *scoring.SUMMARY_KEYS]
+    rows = filtered(spark, data_dir).select(*needed).distinct()
+    return scoring.score(rows, _score_weights(spark, data_dir))
 
 
 def scorecard_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,7 +480,7 @@ def scorecard_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def scheduled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pillar table of every report request, tagged by request id."""
     return requests.scheduled_reports(
-        _assessments(spark, data_dir), _weights(spark, data_dir), read_table(spark, data_dir, "run_requests")
+        _assessments(spark, data_dir), _score_weights(spark, data_dir), read_table(spark, data_dir, "run_requests")
     )
 
 
@@ -471,22 +490,25 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Incremental and streaming ------------------------------------------------------------
+# Each of these resumes where an earlier call with the same ``state_dir`` stopped;
+# without one, it starts in a fresh folder.
+
 
-def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Ingest files in landing-time batches with a ledger of committed files."""
     return incremental.run_incremental_ingest(
-        spark, _assessments(spark, data_dir), read_table(spark, data_dir, "workbooks"), fresh_dir(spark, "ingest")
+        spark, _assessments(spark, data_dir), read_table(spark, data_dir, "workbooks"), state_dir or fresh_dir(spark, "ingest")
     )
 
 
-def scorecard_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Pillar target merged batch by batch as files land."""
     return incremental.run_scorecard_upsert(
         spark,
         _assessments(spark, data_dir),
         read_table(spark, data_dir, "workbooks"),
         _weights(spark, data_dir).transform(durable),
-        fresh_dir(spark, "upsert"),
+        state_dir or fresh_dir(spark, "upsert"),
     )
 
 
@@ -496,35 +518,35 @@ def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_jobs.read_landing(spark, f"{data_dir.rstrip('/')}/assessments.parque[t]", schema)
 
 
-def stream_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_status_summary(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The summary maintained by a streaming query over the check rows."""
-    return stream_jobs.stream_status_summary(_stream(spark, data_dir), fresh_dir(spark, "stream-summary"))
+    return stream_jobs.stream_status_summary(_stream(spark, data_dir), state_dir or fresh_dir(spark, "stream-summary"))
 
 
-def stream_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_repair(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Rows repaired as they stream in."""
-    return stream_jobs.stream_repair(_stream(spark, data_dir), _lookup(spark, data_dir), fresh_dir(spark, "stream-repair"))
+    return stream_jobs.stream_repair(_stream(spark, data_dir), _lookup(spark, data_dir), state_dir or fresh_dir(spark, "stream-repair"))
 
 
-def stream_pillar_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pillar_scores(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The pillar scorecard kept current by a streaming query."""
     return stream_jobs.stream_pillar_scores(
-        _stream(spark, data_dir), _weights(spark, data_dir), fresh_dir(spark, "stream-pillars")
+        _stream(spark, data_dir), _weights(spark, data_dir), state_dir or fresh_dir(spark, "stream-pillars")
     )
 
 
-def stream_unmapped_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_unmapped_codes(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Unresolved codes on unidentified rows, tracked as rows stream in."""
     return stream_jobs.stream_unmapped_codes(
-        _stream(spark, data_dir), _lookup(spark, data_dir), fresh_dir(spark, "stream-codes")
+        _stream(spark, data_dir), _lookup(spark, data_dir), state_dir or fresh_dir(spark, "stream-codes")
     )
 
 
-def daily_check_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_check_counts(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Rows and quantities per collection day and measure, streamed."""
-    return stream_jobs.daily_check_counts(_stream(spark, data_dir), fresh_dir(spark, "stream-daily"))
+    return stream_jobs.daily_check_counts(_stream(spark, data_dir), state_dir or fresh_dir(spark, "stream-daily"))
 
 
-def stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each sheet row of each file once, as rows stream in."""
-    return stream_jobs.stream_dedupe(_stream(spark, data_dir), fresh_dir(spark, "stream-dedupe"))
+    return stream_jobs.stream_dedupe(_stream(spark, data_dir), state_dir or fresh_dir(spark, "stream-dedupe"))

@@ -58,9 +58,6 @@ INGEST_COLUMNS = [
     "quantity",
 ]
 
-# How many offending files a header error names before it stops listing.
-MAX_REPORTED_FILES = 20
-
 
 class HeaderError(ValueError):
     """A landed file lacks a column that the job requires."""
@@ -100,23 +97,20 @@ def header_report(workbooks: DataFrame) -> DataFrame:
 def require_headers(workbooks: DataFrame, required: Sequence[str], job: str) -> None:
     """Fail when any file's header lacks one of ``required``.
 
-    The error names each offending file with its missing and available
-    columns. Only offending files travel to the driver, and at most
-    ``MAX_REPORTED_FILES`` of them.
+    The error has one line for each set of missing columns: how many files
+    lack it, and the first of them by path with its available columns.
     """
+    checked = workbooks.select("source_path", "header", missing_columns("header", required).alias("missing"))
     bad = (
-        workbooks.select(
-            "source_path",
-            missing_columns("header", required).alias("missing"),
-            F.col("header").alias("available"),
-        )
-        .where(F.size("missing") > 0)
-        .limit(MAX_REPORTED_FILES)
+        checked.where(F.size("missing") > 0)
+        .groupBy("missing")
+        .agg(F.count(F.lit(1)).alias("files"), F.min(F.struct("source_path", "header")).alias("first"))
+        .orderBy("missing")
         .collect()
     )
     if bad:
         lines = [
-            f"{r.source_path}: missing {list(r.missing)}; available {list(r.available)}"
+            f"{r.files} file(s) missing {list(r.missing)}, such as {r.first.source_path}; available {list(r.first.header or [])}"
             for r in bad
         ]
         raise HeaderError(f"{job}: required columns are missing in landed files:\n" + "\n".join(lines))

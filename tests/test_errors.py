@@ -6,6 +6,7 @@ import golden
 import pytest
 
 from pillarscore.operators.scoring import PILLAR_COLUMNS, flatten_weights, require_weights
+from pillarscore.plans import reports
 from pillarscore.plans.discover import run_discover_job
 from pillarscore.plans.repair import run_repair_job
 from pillarscore.plans.score import run_score_job
@@ -25,6 +26,30 @@ def test_score_fails_before_writing_when_a_file_lacks_status(spark, scratch):
     assert not fs.exists(jvm_fs)
 
 
+@pytest.mark.parametrize(
+    "report",
+    [
+        reports.team_total_score,
+        reports.team_ranking,
+        reports.score_by_directorate,
+        reports.monthly_pillar_scores,
+        reports.pillar_score_change,
+        reports.score_forecast,
+        reports.worst_teams_per_pillar,
+        reports.score_with_suggested_weights,
+        reports.score_without_redeliveries,
+        reports.scheduled_reports,
+    ],
+)
+def test_every_score_checks_headers(spark, small_dir, monkeypatch, report):
+    # A null name in the header must not hide that others are missing.
+    bad = golden.workbooks(spark, ["community", None])
+    read = reports.read_table
+    monkeypatch.setattr(reports, "read_table", lambda s, d, name: bad if name == "workbooks" else read(s, d, name))
+    with pytest.raises(HeaderError):
+        report(spark, small_dir)
+
+
 def test_repair_requires_app_code(spark, scratch):
     header = [c for c in golden.HEADER if c != "app_code"]
     with pytest.raises(HeaderError):

@@ -20,15 +20,22 @@ def rows_of(df):
     return df.collect()
 
 
+def landed_first(workbooks):
+    """The files of the first two landing windows."""
+    window = incremental.landing_window(incremental.DEFAULT_BATCH_DAYS)
+    first = [r[0] for r in workbooks.select(window.alias("w")).distinct().orderBy("w").limit(2).collect()]
+    return workbooks.where(window.isin(first))
+
+
 def test_ingest_resumes_after_stop_and_crash(spark, odd_dir, scratch):
     a = read_table(spark, odd_dir, "assessments")
     w = read_table(spark, odd_dir, "workbooks")
-    first = incremental.run_incremental_ingest(spark, a, w, scratch, max_batches=2)
+    first = incremental.run_incremental_ingest(spark, a, landed_first(w), scratch)
     committed = incremental.Ledger(spark, scratch).entries().collect()
     assert len(committed) == 2
     assert first.count() > 0
     # A crashed attempt of the next batch leaves rows behind but no ledger entry.
-    a.limit(5).write.mode("overwrite").parquet(f"{scratch}/rows/seq=2")
+    first.limit(5).write.parquet(f"{scratch}/rows/crashed")
     full = incremental.run_incremental_ingest(spark, a, w, scratch)
     expected = ingest(a, w).join(w.select("source_path", "file_id", "loaded_at"), "source_path")
     assert compare.diff_rows(rows_of(full.select(*expected.columns)), rows_of(expected)) is None
@@ -40,7 +47,7 @@ def test_scorecard_merge_tracks_files_so_far(spark, small_dir, scratch):
     a = read_table(spark, small_dir, "assessments")
     w = read_table(spark, small_dir, "workbooks")
     weights = flatten_weights(read_table(spark, small_dir, "pillar_config")).checkpoint()
-    partial = incremental.run_scorecard_upsert(spark, a, w, weights, scratch, max_batches=2)
+    partial = incremental.run_scorecard_upsert(spark, a, landed_first(w), weights, scratch)
     done = [r.file_id for r in incremental.Ledger(spark, scratch).processed_files().collect()]
     so_far = tag_source(a.join(w.where(F.col("file_id").isin(done)).select("source_path"), "source_path", "left_semi"))
     from pillarscore.operators.scoring import filter_rows
@@ -110,6 +117,13 @@ def test_report_entry_points_for_streams(spark, small_dir):
     assert compare.diff(reports.stream_status_summary(spark, small_dir), con, ORACLE_SQL["status_summary"]) is None
 
 
+def test_registered_ingest_resumes_in_its_state_folder(spark, odd_dir, scratch):
+    first = reports.incremental_ingest(spark, odd_dir, state_dir=scratch).count()
+    batches = incremental.Ledger(spark, scratch).entries().count()
+    assert reports.incremental_ingest(spark, odd_dir, state_dir=scratch).count() == first
+    assert incremental.Ledger(spark, scratch).entries().count() == batches
+
+
 def test_ingest_commits_batches_before_a_bad_header(spark, scratch):
     import golden
 
