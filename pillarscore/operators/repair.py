@@ -126,22 +126,19 @@ def unmapped_codes(rows: DataFrame, lookup: DataFrame, per_file: bool = True) ->
     )
 
 
-def repair_audit(rows: DataFrame, lookup: DataFrame) -> DataFrame:
+def repair_audit(repaired: DataFrame) -> DataFrame:
     """One grouped count per file that serves both repair audits.
 
-    Groups by (file, unidentified, repaired, listed code of unmapped rows), so
-    ``repair_counts`` and ``unmapped_codes`` can both be derived from it with
-    a single pass over the check rows.
+    Takes rows after the repair, so nothing is looked up again: a row was
+    unidentified if it was repaired or is still marked. ``repair_counts`` and
+    ``unmapped_codes`` can both be derived from the result.
     """
-    joined = with_lookup(rows.select("source_path", "squad", "app_code"), lookup)
-    repaired = F.col("_unidentified") & F.col("_map_squad").isNotNull()
-    unmapped_code = F.when(
-        F.col("_unidentified") & ~repaired & F.col("app_code").isNotNull(), clean_text("app_code")
-    )
-    return joined.groupBy(
+    unidentified = F.col("repaired") | is_unidentified("squad")
+    unmapped_code = F.when(unidentified & ~F.col("repaired") & F.col("app_code").isNotNull(), clean_text("app_code"))
+    return repaired.groupBy(
         "source_path",
-        F.col("_unidentified").alias("unidentified"),
-        repaired.alias("repaired"),
+        unidentified.alias("unidentified"),
+        "repaired",
         unmapped_code.alias("unmapped_code"),
     ).agg(F.count(F.lit(1)).alias("rows"))
 

@@ -2,16 +2,17 @@
 
 All files are handled in one plan. Every header is checked before any write,
 so one bad file cannot leave half of the outputs behind. The repaired rows are
-written once, partitioned by their target file
-``<folder>/<name without extension>_squads_atualizadas``; each task writes the
-files of the rows it holds, so no file's rows are gathered into one task.
+written once, in a folder for each source file that holds
+``<name without extension>_squads_atualizadas``. Rows are first brought
+together by source, so that a small file is written by one task; rows of a
+large one are spread over several. Both audits read the written rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarscore.functions import REPAIRED_SUFFIX, file_name_of, strip_extension
@@ -35,10 +36,16 @@ class RepairReport:
     lookup: DataFrame
 
 
-def target_file(path: str = "source_path"):
-    """Path a repaired file is written to: same folder, suffixed stem."""
-    folder = F.regexp_extract(F.col(path), r"^(.*/)?[^/]*\z", 1)
-    return F.concat(folder, strip_extension(file_name_of(path)), F.lit(REPAIRED_SUFFIX))
+def target_folders(path: str = "source_path") -> dict[str, Column]:
+    """The two folder levels that a repaired file is written to.
+
+    ``source`` is a hash of the whole path, which keeps files apart that differ
+    in their folder or extension only, and is short however long the path is.
+    """
+    return {
+        "source": F.sha2(F.coalesce(F.col(path), F.lit("")), 256).substr(1, 20),
+        "target_file": F.concat(strip_extension(file_name_of(path)), F.lit(REPAIRED_SUFFIX)),
+    }
 
 
 def run_repair_job(
@@ -50,11 +57,11 @@ def run_repair_job(
 ) -> RepairReport:
     require_headers(workbooks, REPAIR_COLUMNS, "repair")
     lookup = publish(spark, prepare_code_map(code_map), f"{output_dir}/lookup")
-    repaired = repair_owners(assessments, lookup).withColumn("target_file", target_file())
-    write_table(repaired, f"{output_dir}/files", partition_by=["target_file"])
-    schema = repaired.schema
-    rows = spark.read.schema(schema).parquet(f"{output_dir}/files").drop("target_file")
-    audit = repair_audit(assessments, lookup).transform(durable)
+    folders = target_folders()
+    repaired = repair_owners(assessments, lookup).withColumns(folders).hint("rebalance", "source")
+    write_table(repaired, f"{output_dir}/files", partition_by=list(folders))
+    rows = spark.read.schema(repaired.schema).parquet(f"{output_dir}/files").drop(*folders)
+    audit = repair_audit(rows).transform(durable)
     counts = publish(spark, counts_from_audit(audit), f"{output_dir}/repair_counts")
     unmapped = publish(spark, unmapped_from_audit(audit), f"{output_dir}/unmapped_codes")
     return RepairReport(rows=rows, counts=counts, unmapped=unmapped, lookup=lookup)

@@ -51,9 +51,18 @@ def test_repair_changes_one_row_and_keeps_count(repaired):
 
 
 def test_repaired_files_are_named_after_their_source(spark, repaired):
-    out = repaired.rows.sparkSession.read.parquet(repaired.rows.inputFiles()[0].rsplit("/target_file=", 1)[0])
+    out = repaired.rows.sparkSession.read.parquet(repaired.rows.inputFiles()[0].rsplit("/source=", 1)[0])
     names = {r.target_file for r in out.select("target_file").distinct().collect()}
-    assert names == {"/landing/2026-03/DIR A_squads_atualizadas", "/landing/2026-04/DIR B_squads_atualizadas_squads_atualizadas"}
+    assert names == {"DIR A_squads_atualizadas", "DIR B_squads_atualizadas_squads_atualizadas"}
+
+
+def test_repaired_files_stay_apart_and_take_long_paths(spark, scratch):
+    long_path = "/" + "deep folder/" * 25 + "DIR A.xlsx"
+    paths = ["/landing/DIR A.xlsx", "/landing/DIR A.XLSX", long_path]
+    rows = golden.assessments(spark).limit(1).withColumn("source_path", F.explode(F.array(*map(F.lit, paths))))
+    out = run_repair_job(spark, rows, golden.workbooks(spark), golden.code_map(spark), scratch)
+    assert sorted(r.source_path for r in out.rows.collect()) == sorted(paths)
+    assert len({f.rsplit("/", 1)[0] for f in out.rows.inputFiles()}) == 3
 
 
 def test_filtered_and_metrics(report):

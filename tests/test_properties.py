@@ -60,6 +60,6 @@ def test_single_pass_repair_audit_equals_separate_audits(spark, odd_dir):
 
     rows = read_table(spark, odd_dir, "assessments")
     lookup = prepare_code_map(read_table(spark, odd_dir, "code_map"))
-    audit = repair.repair_audit(rows, lookup)
+    audit = repair.repair_audit(repair.repair_owners(rows, lookup))
     assert compare.diff_rows(repair.counts_from_audit(audit).collect(), repair.repair_counts(rows, lookup).collect()) is None
     assert compare.diff_rows(repair.unmapped_from_audit(audit).collect(), repair.unmapped_codes(rows, lookup).collect()) is None
