@@ -13,7 +13,6 @@ driver.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pillarscore.llm.exchange import blocks
 from pillarscore.llm.numbering import numbered
 from pillarscore.llm.tokens import word_encoder
 from pillarscore.session import staged
@@ -32,33 +32,30 @@ CLASSES = 256
 # least possible.
 GAP = 0.0005
 
-PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
+PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-def pieces(
-    documents: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID, with_ids: bool = False
-) -> DataFrame:
+def pieces(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
     """Token pieces of at most ``length``, in which only the last is shorter.
 
     Every row's text (null: empty) is encoded whole and ends with ``end_id``.
-    ``with_ids`` adds the ids as little-endian unsigned 32-bit integers.
+    ``ids`` holds a piece's ids as little-endian unsigned 32-bit integers.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = word_encoder(tokenizer)
-        for batch in batches:
+        for batch in blocks(batches):
             out = []
             for doc, ids in zip(batch["doc_id"], encoder.encode_all(list(batch["text"]))):
                 ids = np.append(ids, end_id).astype("<u4")
                 doc = None if pd.isna(doc) else int(doc)
                 for start in range(0, len(ids), length):
                     raw = ids[start : start + length].tobytes()
-                    row = (doc, start, len(raw) // 4, zlib.crc32(raw), len(ids))
-                    out.append((*row, raw) if with_ids else row)
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", *["ids"] * with_ids]
+                    out.append((doc, start, len(raw) // 4, len(ids), raw))
+            names = ["doc_id", "start", "length", "doc_tokens", "ids"]
             yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
 
-    return documents.select("doc_id", "text").mapInPandas(run, PIECE + ", ids binary" * with_ids)
+    return documents.select("doc_id", "text").mapInPandas(run, PIECE)
 
 
 def _best_pattern(sizes: np.ndarray, prices: np.ndarray) -> tuple[float, np.ndarray]:
@@ -169,7 +166,17 @@ def pack(pieces: DataFrame, length: int = SEQUENCE_TOKENS) -> DataFrame:
     return placed.select(*pieces.columns, "sequence_id", "offset")
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, with_ids: bool = False) -> DataFrame:
-    """Encode whole documents and pack them into sequences of 4096 tokens."""
+def pack_documents(documents: DataFrame, tokenizer: str, length: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Encode whole documents and pack them into sequences of ``length`` tokens.
+
+    Returns the rows of ``pieces`` with their token ids, ``ids_crc32`` (the
+    checksum of these ids), ``sequence_id`` and ``offset``. The ids of a
+    sequence are those of its pieces, put end to end by ``offset``.
+    """
     # Written first: sorting by range would encode all texts a second time.
-    return pack(staged(pieces(documents, tokenizer, with_ids=with_ids), "token-pieces"))
+    rows = pieces(documents, tokenizer, length).withColumn("_piece", F.monotonically_increasing_id())
+    rows = staged(rows, "token-pieces")
+    # Only lengths are sorted and numbered; the ids move once, to their places.
+    places = pack(rows.select("doc_id", "start", "length", "_piece"), length)
+    placed = rows.join(places.select("_piece", "sequence_id", "offset"), "_piece").drop("_piece")
+    return placed.withColumn("ids_crc32", F.crc32("ids"))

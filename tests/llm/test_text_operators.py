@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from pillarscore.llm import benchmark_leaks, chunk_dedup, compression_rules, cutting_stock
 from pillarscore.llm import edit_counts, page_diff, shingle_join, suffix_dedup, token_planes, toxicity_chain
@@ -140,6 +141,22 @@ def test_packed_sequences_are_full_and_gapless(documents, tokenizer):
         assert list(own["offset"]) == [0, *own["length"].cumsum()[:-1]]
 
 
+def test_packed_sequences_hold_the_token_ids(documents, tokenizer):
+    whole = Tokenizer.from_file(tokenizer)
+    once = [r for r in invented_texts() if r[0] not in (5, None)]  # document 5 is given twice
+    want = {r[0]: [*whole.encode(r[1] or "", add_special_tokens=False).ids, 2] for r in once}
+    rows = cutting_stock.pack_documents(documents, tokenizer, length=256).toPandas()
+    sequences = {s: b"".join(own["ids"]) for s, own in rows.sort_values("offset").groupby("sequence_id")}
+    assert max(map(len, sequences.values())) <= 4 * 256
+    texts = {}
+    for r in rows.sort_values("start").itertuples():
+        raw = sequences[r.sequence_id][4 * r.offset : 4 * (r.offset + r.length)]
+        assert zlib.crc32(raw) == r.ids_crc32
+        if r.doc_id in want:
+            texts.setdefault(int(r.doc_id), []).extend(np.frombuffer(raw, "<u4").tolist())
+    assert texts == want
+
+
 def test_counts_follow_edits(tokenizer):
     encoder, r = word_encoder(tokenizer), random.Random(3)
     parts = ["a", "the", " ", "  ", "\n", " word", "'s", ".", "é", "\t"]
