@@ -6,7 +6,8 @@ its spaces, each distinct word encoded once per worker, and the ids put
 together again. Natural text repeats its words, which makes this several times
 faster than encoding every text as a whole. Texts in which a space stands
 inside a longer run of white space are encoded as a whole instead, because
-there the cut could change the pieces.
+there the cut could change the pieces; so are texts that contain an added token
+such as ``<|endoftext|>``.
 """
 
 from __future__ import annotations
@@ -34,9 +35,9 @@ BLOCK_CHARS = 2_000_000
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, word by word.
 
-    Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``,
-    with the strings of special tokens treated as ordinary text. A null or
-    empty text has no ids.
+    Gives the same ids as ``Tokenizer.encode(text, add_special_tokens=False)``:
+    the string of an added token in a text becomes that token's one id. A null
+    or empty text has no ids.
     """
 
     def __init__(self, path: str, max_words: int = MAX_WORDS):
@@ -44,7 +45,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.max_words = max_words
         self.mark_ids = len(self._whole(f"a{_MARK}")) - 1
         self.mark_id = self._whole(_MARK)[-1]
@@ -105,7 +106,7 @@ class WordEncoder:
         out = [np.zeros(0, np.uint32)] * len(texts)
         block, size = [], 0
         for i, text in enumerate(texts):
-            if text and _UNSAFE.search(text):
+            if text and (_UNSAFE.search(text) or any(t in text for t in self.added)):
                 out[i] = np.asarray(self._whole(text), np.uint32)
             elif text:
                 block.append(i)

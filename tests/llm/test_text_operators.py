@@ -120,8 +120,18 @@ def tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_equal_those_of_the_plain_tokenizer(tokenizer, name):
+    path = os.path.join(os.path.dirname(tokenizer), name)
+    plain, r = Tokenizer.from_file(path), random.Random(11)
+    parts = ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end", "oftext|>", "a", " word", " ", "\n", "'s", "é"]
+    texts = ["".join(r.choices(parts, k=r.randint(1, 12))) for _ in range(500)]
+    want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [i.tolist() for i in word_encoder(path).encode_all(texts)] == want
+
+
 def test_token_files_give_back_all_ids(documents, empty, tokenizer):
-    whole = word_encoder(tokenizer).tokenizer
+    whole = Tokenizer.from_file(tokenizer)
     rows = sorted(invented_texts(), key=lambda r: (r[0] is not None, r[0] or 0))
     start, want = 0, []
     for doc, text, *_ in rows:
@@ -158,8 +168,8 @@ def test_packed_sequences_hold_the_token_ids(documents, tokenizer):
 
 
 def test_counts_follow_edits(tokenizer):
-    encoder, r = word_encoder(tokenizer), random.Random(3)
-    parts = ["a", "the", " ", "  ", "\n", " word", "'s", ".", "é", "\t"]
+    encoder, plain, r = word_encoder(tokenizer), Tokenizer.from_file(tokenizer), random.Random(3)
+    parts = ["a", "the", " ", "  ", "\n", " word", "'s", ".", "é", "\t", "<|endoftext|>", "<|endof", "text|>"]
     for _ in range(300):
         text = "".join(r.choices(parts, k=r.randint(0, 25)))
         tree = edit_counts.TokenTree(text, lambda p: [len(i) for i in encoder.encode_all(p)])
@@ -167,7 +177,7 @@ def test_counts_follow_edits(tokenizer):
             at, n, new = r.randint(0, len(text)), r.randint(0, 6), "".join(r.choices(parts, k=2))
             tree.edit(at, n, new)
             text = text[:at] + new + text[at + n :]
-            assert tree.tokens[1] == len(encoder.tokenizer.encode(text, add_special_tokens=False).ids)
+            assert tree.tokens[1] == len(plain.encode(text, add_special_tokens=False).ids)
 
 
 def test_template_lines_go_and_articles_stay(spark):
