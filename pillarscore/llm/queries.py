@@ -82,4 +82,5 @@ def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its repetition and compression measures and the verdict."""
     documents = _read(spark, data_dir, "documents")
-    return documents.select("doc_id", compression_rules.quality(F.col("text")).alias("q")).select("doc_id", "q.*")
+    bands = compression_rules.fitted_bands(documents, _read(spark, data_dir, "labels"))
+    return documents.select("doc_id", compression_rules.quality(F.col("text"), bands).alias("q")).select("doc_id", "q.*")

@@ -115,6 +115,16 @@ def test_quality_measures(documents):
     assert (got[30].n_words, got[30].word_chars, got[30].n_repeat_words, got[30].base_failed) == (600, 1800, 600, True)
 
 
+def test_fitted_bands_tell_held_out_junk_from_good_texts(spark, data_root):
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
+    bands = compression_rules.fitted_bands(documents, labels.where("doc_id % 2 = 0"))
+    held_out = documents.join(labels.where("doc_id % 2 = 1"), "doc_id")
+    judged = held_out.select("quality", compression_rules.quality(held_out["text"], bands).alias("q"))
+    rows = judged.where("not q.base_failed").select("quality", "q.kept").collect()
+    good, junk = ([r.kept for r in rows if r.quality == q] for q in (1, 0))
+    assert sum(good) >= 0.99 * len(good) and sum(junk) <= 0.5 * len(junk)
+
+
 @pytest.fixture(scope="module")
 def tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
