@@ -105,7 +105,8 @@ def count_after_edits(documents: DataFrame, edits: DataFrame, tokenizer: str) ->
 
     ``edits`` has one row per document with edits: doc_id and ``edits``, an
     array of (at, length, text) in characters, applied in order, each to the
-    text that the ones before it left. Places beyond the text mean its end;
+    text that the ones before it left. A second row for a document is an error,
+    as the order of the two would be unknown. Places beyond the text mean its end;
     nulls inside an edit mean 0 or no text. Returns doc_id, n_before, n_after,
     n_edits and n_encoded, the characters encoded again. Null texts are empty;
     edits without a document are ignored; repeated documents each get a row.
@@ -133,6 +134,8 @@ def count_after_edits(documents: DataFrame, edits: DataFrame, tokenizer: str) ->
             names = ["doc_id", "n_before", "n_after", "n_edits", "n_encoded"]
             yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
 
-    own = edits.where("doc_id is not null").groupBy("doc_id").agg(F.first("edits").alias("edits"))
+    repeated = F.raise_error(F.concat(F.lit("several rows of edits for document "), F.col("doc_id").cast("string")))
+    only = F.when(F.count("*") > 1, repeated).otherwise(F.first("edits"))
+    own = edits.where("doc_id is not null").groupBy("doc_id").agg(only.alias("edits"))
     rows = documents.select("doc_id", "text").join(own, "doc_id", "left")
     return rows.mapInPandas(run, "doc_id long, n_before long, n_after long, n_edits int, n_encoded long")

@@ -190,6 +190,15 @@ def test_counts_follow_edits(tokenizer):
             assert tree.tokens[1] == len(plain.encode(text, add_special_tokens=False).ids)
 
 
+def test_several_rows_of_edits_for_a_document_are_an_error(spark, documents, tokenizer):
+    rows = [(8, [(0, 0, "new ")]), (7, [(0, 0, "new ")])]
+    edits = spark.createDataFrame(rows, f"doc_id long, edits {edit_counts.EDITS}")
+    got = {r.doc_id: r.n_edits for r in edit_counts.count_after_edits(documents, edits, tokenizer).collect()}
+    assert (got[8], got[7], got[6]) == (1, 1, 0)
+    with pytest.raises(Exception, match="several rows of edits for document"):
+        edit_counts.count_after_edits(documents, edits.union(edits), tokenizer).collect()
+
+
 def test_template_lines_go_and_articles_stay(spark):
     page = "<title>t</title><nav>menu</nav><div>Site slogan</div>{}<div>All rights</div><script>x</script>"
     pages = [(i, f"http://h.org/{i}", page.format(f"<p>Text&nbsp;{i} <b>x</b>y")) for i in range(4)]
