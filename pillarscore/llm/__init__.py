@@ -12,6 +12,9 @@ Each module holds one operator over a table of documents or pages:
 * ``token_planes``: compact token files of bit-shuffled, compressed blocks
 * ``edit_counts``: token counts kept up to date under text edits
 * ``cutting_stock``: packing documents into fixed-length sequences
+* ``web_archive``: pages written to WARC archives and read back in parallel
+* ``periodic_runs``: phrases that repeat over and over within a text
+* ``hash_manifest``: a Merkle manifest with a proof for every document
 
 ``queries`` applies each of them to the tables of a data folder.
 """

@@ -23,7 +23,9 @@ from pillarscore.llm import (
     suffix_dedup,
     token_planes,
     toxicity_chain,
+    web_archive,
 )
+from pillarscore.session import fresh_dir
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -84,3 +86,11 @@ def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _read(spark, data_dir, "documents")
     bands = compression_rules.fitted_bands(documents, _read(spark, data_dir, "labels"))
     return documents.select("doc_id", compression_rules.quality(F.col("text"), bands).alias("q")).select("doc_id", "q.*")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives and report what the archives hold."""
+    archive = f"{fresh_dir(spark, 'archive')}/warc"
+    web_archive.write_archive(_read(spark, data_dir, "pages"), archive)
+    pages = web_archive.archived_pages(web_archive.read_archive(spark, archive))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
