@@ -185,8 +185,8 @@ def manifest(leaves: DataFrame, block_levels: int = BLOCK_LEVELS) -> DataFrame:
     count = F.lit(trees.count()).cast("long")
     tops = stages[-1].select(F.lit(0).cast("long").alias("tree"), F.col("tree").alias("place"), count.alias("leaves"), "digest")
     top_stages = _roots(tops, block_levels)
-    root = top_stages[-1].select("tree", "place", F.col("digest").alias("root"), F.array().cast(_PATH).alias("path"))
+    root = top_stages[-1].select("tree", "place", F.array().cast(_PATH).alias("path"))
     subroots = _with_paths(top_stages, root, block_levels).select(F.col("place").alias("tree"), F.col("digest").alias("subroot"), "path").transform(durable)
     paths = _with_paths(stages, subroots.select("tree", F.lit(0).cast("long").alias("place"), "path"), block_levels)
-    ends = subroots.select("tree", "subroot").join(F.broadcast(root.select("root")))
+    ends = subroots.select("tree", "subroot", folded_root("subroot").alias("root"))
     return paths.join(sized_broadcast(ends), "tree").select(*leaves.columns, "subroot", "root", "path")
