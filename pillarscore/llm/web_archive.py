@@ -186,7 +186,7 @@ def read_archive(spark: SparkSession, path: str, window_bytes: int = WINDOW_BYTE
     start = F.last(F.when(F.col("reached"), F.struct("at", "to")), ignorenulls=True).over(by_offset)
     owned = parts.withColumn("record", start).where("at < record.to")
     texts = cuts.select("place", F.col("value").cast("binary").alias("value"))
-    pieces = owned.select("place", "file", "at", "record").join(texts, "place")
+    pieces = texts.join(sized_broadcast(owned.select("place", "file", "at", "record")), "place")
     joined = pieces.groupBy("file", "record").agg(F.sort_array(F.collect_list(F.struct("at", "value"))).alias("pieces"))
     glue = F.lit(VERSION).cast("binary")
     value = F.aggregate(
