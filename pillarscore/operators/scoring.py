@@ -261,12 +261,19 @@ def score(rows: DataFrame, weights: DataFrame, extra_keys: Sequence[str] = ()) -
     return pillar_scores(indicator_scores(requirements, extra_keys), extra_keys)
 
 
-def order_report(table: DataFrame, kind: str) -> DataFrame:
-    """Presentation order of a report table; applied at the output only."""
-    order = {
-        "requirements": SUMMARY_KEYS,
-        "indicators": ["release_train", "squad", "pillar", "indicator"],
-        "pillars": ["release_train", "squad", "pillar"],
-        "inventory": ["indicator", "requirement"],
-    }[kind]
-    return table.orderBy(*order)
+# Presentation order of the report tables. The last columns only settle ties.
+REPORT_ORDER = {
+    "requirements": [*SUMMARY_KEYS, "pillar", "pillar_weight", "indicator_weight", "requirement_weight"],
+    "indicators": ["release_train", "squad", "pillar", "indicator", "pillar_weight", "indicator_weight"],
+    "pillars": PILLAR_KEYS,
+    "inventory": ["indicator", "requirement"],
+}
+
+
+def order_report(table: DataFrame, kind: str, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """A report table in presentation order, text in binary order.
+
+    Rows are dealt by range, so a written table has its order over all files:
+    each one continues where the one before it, by name, ends.
+    """
+    return table.orderBy(*extra_keys, *REPORT_ORDER[kind])

@@ -3,15 +3,21 @@
 All files are handled in one plan. Every header is checked before any write,
 so one bad file cannot leave half of the outputs behind. The repaired rows are
 written once, in a folder for each source file that holds
-``<name without extension>_squads_atualizadas``. Rows are first brought
-together by source, so that a small file is written by one task; rows of a
-large one are spread over several. Both audits read the written rows.
+``<name without extension>_squads_atualizadas``. A file gets back the columns
+that its own header names, and no others; beside them stand only the row's
+address and the mark ``repaired``.
+
+Rows are first brought together by source, so that a small file is written by
+one task; rows of a large one are spread over several. That one shuffle feeds a
+write for each distinct set of columns, of which there are few. Both audits
+read the written rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +29,9 @@ from pillarscore.operators.repair import (
     repair_owners,
     unmapped_from_audit,
 )
-from pillarscore.session import durable
+from pillarscore.session import durable, sized_broadcast
 from pillarscore.sources.sinks import publish, write_table
-from pillarscore.sources.tables import REPAIR_COLUMNS, require_headers
+from pillarscore.sources.tables import REPAIR_COLUMNS, file_columns, require_headers
 
 
 @dataclass
@@ -48,6 +54,26 @@ def target_folders(path: str = "source_path") -> dict[str, Column]:
     }
 
 
+def write_with_own_columns(repaired: DataFrame, workbooks: DataFrame, path: str) -> DataFrame:
+    """Write every file's rows with the columns of its header; read all back.
+
+    Files that ``workbooks`` does not list keep all columns. In the table read
+    back, a column that a file lacks is null on its rows.
+    """
+    folders, every = target_folders(), repaired.columns
+    files = file_columns(workbooks, every).transform(durable)
+    sets = {tuple(every)} | {tuple(r["columns"]) for r in files.select("columns").distinct().collect()}
+    own = F.coalesce("_columns", F.array(*[F.lit(c) for c in every]))
+    rows = repaired.join(sized_broadcast(files.withColumnRenamed("columns", "_columns")), "source_path", "left")
+    # Kept on the executors' disks, the shuffled rows serve all writes.
+    rows = rows.withColumns({**folders, "_columns": own}).hint("rebalance", "source").persist(StorageLevel.DISK_ONLY)
+    for i, columns in enumerate(sorted(sets)):
+        chosen = rows.where(F.col("_columns") == F.array(*[F.lit(c) for c in columns]))
+        write_table(chosen.select(*columns, *folders), f"{path}/set-{i}", partition_by=list(folders))
+    rows.unpersist()
+    return repaired.sparkSession.read.schema(repaired.schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def run_repair_job(
     spark: SparkSession,
     assessments: DataFrame,
@@ -57,10 +83,8 @@ def run_repair_job(
 ) -> RepairReport:
     require_headers(workbooks, REPAIR_COLUMNS, "repair")
     lookup = publish(spark, prepare_code_map(code_map), f"{output_dir}/lookup")
-    folders = target_folders()
-    repaired = repair_owners(assessments, lookup).withColumns(folders).hint("rebalance", "source")
-    write_table(repaired, f"{output_dir}/files", partition_by=list(folders))
-    rows = spark.read.schema(repaired.schema).parquet(f"{output_dir}/files").drop(*folders)
+    repaired = repair_owners(assessments, lookup)
+    rows = write_with_own_columns(repaired, workbooks, f"{output_dir}/files")
     audit = repair_audit(rows).transform(durable)
     counts = publish(spark, counts_from_audit(audit), f"{output_dir}/repair_counts")
     unmapped = publish(spark, unmapped_from_audit(audit), f"{output_dir}/unmapped_codes")

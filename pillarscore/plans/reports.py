@@ -478,9 +478,13 @@ def scorecard_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pillar table of every report request, tagged by request id."""
-    return requests.scheduled_reports(
-        _assessments(spark, data_dir), _score_weights(spark, data_dir), read_table(spark, data_dir, "run_requests")
+    """Publish every request's report tables; return all pillar rows by request id."""
+    return requests.publish_reports(
+        spark,
+        _assessments(spark, data_dir),
+        _score_weights(spark, data_dir),
+        read_table(spark, data_dir, "run_requests"),
+        fresh_dir(spark, "requests"),
     )
 
 

@@ -11,7 +11,7 @@ combination and get identical rows under their own ids.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillarscore.functions import normalize_text
@@ -20,12 +20,15 @@ from pillarscore.operators.scoring import (
     PILLAR_COLUMNS,
     SUMMARY_KEYS,
     indicator_scores,
+    order_report,
     pillar_scores,
     requirement_scores,
     scorable_measures,
     sum_measures,
 )
-from pillarscore.session import durable, sized_broadcast
+from pillarscore.session import durable, sized_broadcast, staged
+from pillarscore.sources.report_sets import new_set, publish_set, read_set
+from pillarscore.sources.sinks import publish
 from pillarscore.sources.tables import tag_source
 
 
@@ -94,22 +97,59 @@ def _with_combos(requests: DataFrame) -> DataFrame:
     )
 
 
-def scheduled_reports(assessments: DataFrame, weights: DataFrame, requests: DataFrame) -> DataFrame:
-    """Pillar rows of the score job under each request's filters."""
+def publish_reports(
+    spark: SparkSession, assessments: DataFrame, weights: DataFrame, requests: DataFrame, output_dir: str
+) -> DataFrame:
+    """Publish the report tables of every request; return all pillar rows.
+
+    Requests with the same filters share one set of tables, stored under the
+    ``combo`` that ``requests`` maps them to. Filtered rows are stored once,
+    however many requests keep them; ``slices`` says which combination keeps
+    which directorates and communities. ``request_report`` puts the tables of
+    one request together.
+    """
+    folder, written = new_set(output_dir), {}
+
+    def write(name: str, table: DataFrame) -> DataFrame:
+        written[name] = publish(spark, table, f"{folder}/{name}")
+        return written[name]
+
     tagged = _with_combos(requests)
-    combos = tagged.select("combo", "dir_key", "comm_key").distinct()
+    combos = tagged.select("combo", "dir_key", "comm_key").distinct().transform(durable)
+    ids = write("requests", tagged.select("request_id", "combo"))
+    weights = write("weights", weights)
+    rows = _keyed_rows(assessments)
+    present = rows.select("_dir", "_comm").distinct().transform(durable)
+    slices = write("slices", _slice(present, combos).select("combo", "_dir", "_comm"))
+    kept = slices.select("_dir", "_comm").distinct()
+    filtered = write("filtered", rows.join(sized_broadcast(kept), ["_dir", "_comm"], "left_semi"))
+
+    # Every slice reads the summary per directorate and community, not the rows.
     keys = ["_dir", "_comm", *SUMMARY_KEYS]
-    # The partial summary is read by every slice; checkpointing it keeps the
-    # check rows to a single scan.
-    partials = sum_measures(scorable_measures(_keyed_rows(assessments), ["_dir", "_comm"]), keys).transform(durable)
-    sliced = _slice(partials, combos)
-    summary = sliced.groupBy("combo", *SUMMARY_KEYS).agg(
+    partials = sum_measures(scorable_measures(filtered, ["_dir", "_comm"]), keys)
+    summary = partials.join(sized_broadcast(slices), ["_dir", "_comm"]).groupBy("combo", *SUMMARY_KEYS).agg(
         F.sum("passed").alias("passed"), F.sum("failed").alias("failed"), F.sum("pct").alias("pct")
     ).withColumn("total", F.col("passed") + F.col("failed"))
-    pillars = pillar_scores(indicator_scores(requirement_scores(summary, weights, ["combo"]), ["combo"]), ["combo"])
-    ids = tagged.select("request_id", "combo")
-    out = pillars.join(sized_broadcast(ids), "combo")
-    return out.select("request_id", *PILLAR_COLUMNS)
+    # In the order of combinations, a request's part lies in few row groups.
+    requirements = requirement_scores(summary, weights, ["combo"]).transform(staged, "request-requirements")
+    write("requirements", order_report(requirements, "requirements", ["combo"]))
+    indicators = write("indicators", order_report(indicator_scores(requirements, ["combo"]), "indicators", ["combo"]))
+    pillars = write("pillars", order_report(pillar_scores(indicators, ["combo"]), "pillars", ["combo"]))
+    publish_set(spark, output_dir, folder, list(written))
+    return pillars.join(sized_broadcast(ids), "combo").select("request_id", *PILLAR_COLUMNS)
+
+
+def request_report(spark: SparkSession, output_dir: str, request_id: int) -> dict[str, DataFrame]:
+    """The five report tables of one request from the newest published set."""
+    tables = read_set(spark, output_dir)
+    found = tables["requests"].where(F.col("request_id") == request_id).first() if tables else None
+    if found is None:
+        raise KeyError(f"no report has been published for request {request_id}")
+    own = F.col("combo") == F.lit(found.combo)
+    report = {name: tables[name].where(own).drop("combo") for name in ("requirements", "indicators", "pillars")}
+    slices = tables["slices"].where(own).select("_dir", "_comm")
+    filtered = tables["filtered"].join(sized_broadcast(slices), ["_dir", "_comm"], "left_semi").drop("_dir", "_comm")
+    return {"filtered": filtered, "weights": tables["weights"], **report}
 
 
 def request_validation(assessments: DataFrame, requests: DataFrame) -> DataFrame:

@@ -151,6 +151,19 @@ def listed_rows(assessments: DataFrame, workbooks: DataFrame, carry: Sequence[st
     )
 
 
+def file_columns(workbooks: DataFrame, columns: Sequence[str] = ASSESSMENT_COLUMNS) -> DataFrame:
+    """Per landed path, which of ``columns`` its rows have, in the same order.
+
+    These are all but the sheet columns that the file's header does not name.
+    A path listed several times has the header of its first landing.
+    """
+    sheet = [c for c in ASSESSMENT_COLUMNS if c not in ("source_path", "sheet_row")]
+    header = F.coalesce(F.col("header"), F.array())
+    own = F.filter(F.array(*[F.lit(c) for c in columns]), lambda c: ~c.isin(sheet) | F.array_contains(header, c))
+    first = F.min_by(own, F.struct("loaded_at", "file_id"))
+    return workbooks.groupBy("source_path").agg(first.alias("columns"))
+
+
 def ingest(assessments: DataFrame, workbooks: DataFrame) -> DataFrame:
     """All rows of the listed files, tagged, after checking every header.
 
