@@ -13,13 +13,11 @@ from pyspark.sql import functions as F
 from pillarscore.functions import UNIDENTIFIED_SQUAD, clean_text, directorate_of_file, file_name_of, normalize_text
 from pillarscore.operators.analytics import MICROS_PER_DAY, identified
 from pillarscore.operators.repair import code_entries, is_unidentified, with_lookup
-from pillarscore.operators.scoring import TEAM_KEYS, WEIGHT_COLUMNS
-from pillarscore.session import durable, is_small, sized_broadcast
+from pillarscore.operators.scoring import SUMMARY_KEYS, TEAM_KEYS, WEIGHT_COLUMNS
+from pillarscore.session import durable, sized_broadcast
 
-# Configured checks expanded per team are held as one array literal; the
-# weight configuration is a small, fixed dimension and is checked against this.
-MAX_CONFIGURED_CHECKS = 100_000
-_WEIGHT_TYPES = list(zip(WEIGHT_COLUMNS, ["string", "double"] * 3))
+# Configured checks that meet a team at a time, on average.
+CHECKS_PER_BLOCK = 1000
 
 
 def file_profile(assessments: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -240,22 +238,17 @@ def unconfigured_pairs(summary: DataFrame, weights: DataFrame) -> DataFrame:
 def missing_checks_per_team(summary: DataFrame, weights: DataFrame) -> DataFrame:
     """Configured checks each scored team has no data for.
 
-    The configuration is a small fixed dimension: its distinct checks are
-    attached to every team as one array literal (size-checked) and the checks
-    the team has are removed with an anti join on the aggregated summary.
+    The configuration is cut into blocks of bounded size. Every team meets
+    every block by an equal key, and the checks it has are removed with an
+    anti join on the aggregated summary.
     """
-    checks = weights.select(*WEIGHT_COLUMNS).distinct()
-    if not is_small(checks, MAX_CONFIGURED_CHECKS):
-        raise ValueError("weight configuration is too large to expand per team")
-    configured = checks.collect()
-    if not configured:
-        return summary.select(*TEAM_KEYS, *[F.lit(None).cast(t).alias(c) for c, t in _WEIGHT_TYPES]).limit(0)
-    literal = F.array(
-        *[F.struct(*[F.lit(r[c]).cast(t).alias(c) for c, t in _WEIGHT_TYPES]) for r in configured]
-    )
-    teams = summary.select(*TEAM_KEYS).distinct()
-    expanded = teams.select(*TEAM_KEYS, F.explode(literal).alias("_c")).select(*TEAM_KEYS, "_c.*")
-    present = summary.select(*TEAM_KEYS, "indicator", "requirement")
-    missing = expanded.join(present, [*TEAM_KEYS, "indicator", "requirement"], "left_anti")
+    summary = summary.select(*SUMMARY_KEYS).transform(durable)
+    checks = weights.select(*WEIGHT_COLUMNS).distinct().transform(durable)
+    blocks = 1 + checks.count() // CHECKS_PER_BLOCK
+    block = F.pmod(F.xxhash64(*WEIGHT_COLUMNS), F.lit(blocks)).alias("_block")
+    configured = checks.groupBy(block).agg(F.collect_list(F.struct(*WEIGHT_COLUMNS)).alias("_checks"))
+    numbers = F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))
+    teams = summary.select(*TEAM_KEYS).distinct().withColumn("_block", F.explode(numbers))
+    expanded = teams.join(sized_broadcast(configured), "_block").select(*TEAM_KEYS, F.inline("_checks"))
+    missing = expanded.join(summary, SUMMARY_KEYS, "left_anti")
     return missing.select(*TEAM_KEYS, *WEIGHT_COLUMNS)
-

@@ -94,15 +94,23 @@ def suggest_weights(inventory: DataFrame, pillar_count: int = DEFAULT_PILLAR_COU
     if pillar_count <= 0:
         raise ValueError(f"pillar count must be positive, got {pillar_count}")
     pillars = equal_pillar_weights(inventory.sparkSession, pillar_count)
-    pairs = equal_requirement_weights(inventory).select(
-        F.lit(1).cast("int").alias("pillar_index"),
-        "indicator",
-        F.lit(100.0).alias("indicator_weight"),
-        "requirement",
-        "requirement_weight",
+    none = F.lit(None)
+    empty = pillars.select(
+        "pillar_index", "pillar", "pillar_weight",
+        none.cast("string").alias("indicator"), none.cast("double").alias("indicator_weight"),
+        none.cast("string").alias("requirement"), none.cast("double").alias("requirement_weight"),
+    )
+    # The first pillar's name and share are constants, so its pairs need no join.
+    first = {"pillar": F.lit(PILLAR_NAME.replace("{i}", "1")), "pillar_weight": F.lit(round(100 / pillar_count, 2))}
+    pairs = equal_requirement_weights(inventory).withColumns({**first, "indicator_weight": F.lit(100.0)})
+    without_pairs = inventory.agg(F.count(F.lit(1)).alias("_pairs")).where("_pairs = 0").select(
+        *[c.alias(name) for name, c in first.items()], *[none.cast("string").alias(c) for c in WEIGHT_COLUMNS[2:]]
+    )
+    return (
+        pairs.select(*WEIGHT_COLUMNS)
+        .union(empty.where("pillar_index > 1").select(*WEIGHT_COLUMNS))
+        .union(without_pairs.select(*[F.col(c).cast(empty.schema[c].dataType) for c in WEIGHT_COLUMNS]))
     )
-    flat = pillars.join(pairs, "pillar_index", "left")
-    return flat.select(*WEIGHT_COLUMNS)
 
 
 def nest_weights(flat: DataFrame) -> DataFrame:

@@ -11,11 +11,13 @@ collected long before, is simply pending until a run picks it up. Headers
 are checked per batch: batches before a failing one are committed, and the
 run then fails naming the bad files.
 
-The scorecard merge keeps two versioned tables: the running summary (sums
-are additive, so a batch's partial summary is added to the previous one) and
-the pillar target, where the teams a batch touches get their pillar rows
-recomputed from the new summary and all other rows are carried over. Keys are
-never deleted: a team's summary rows only ever grow.
+The scorecard merge keeps two tables, both cut into buckets of teams: the
+running summary (sums are additive, so a batch's partial summary is added to
+the previous one) and the pillar target, recomputed from it. A batch writes new
+versions of the buckets whose teams it touches and leaves all others alone, so
+the bytes written follow the batch, not the target. The ledger says which
+version of each bucket is current. Keys are never deleted: a team's summary
+rows only ever grow.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 
 from pillarscore.operators.scoring import (
     DEFAULT_COMMUNITY,
-    PILLAR_COLUMNS,
+    MEASURE_COLUMNS,
     SUMMARY_KEYS,
     TEAM_KEYS,
     filter_rows,
@@ -50,6 +52,8 @@ from pillarscore.sources.tables import (
 )
 
 DEFAULT_BATCH_DAYS = 30
+# Teams are spread over this many buckets, the unit in which the merge writes.
+TEAM_BUCKETS = 16
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -58,6 +62,7 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("file_ids", T.ArrayType(T.LongType())),
         T.StructField("committed_at", T.TimestampType()),
         T.StructField("attempt", T.StringType()),
+        T.StructField("buckets", T.ArrayType(T.IntegerType())),
     ]
 )
 
@@ -92,10 +97,17 @@ class Ledger:
     def last_seq(self) -> int | None:
         return self.entries().agg(F.max("seq")).first()[0]
 
-    def commit_batches(self, files: DataFrame, attempt: str | None = None) -> None:
+    def versions(self) -> dict[int, str]:
+        """The folder of the current version of every bucket."""
+        written = self.entries().select("seq", "attempt", F.explode("buckets").alias("bucket"))
+        newest = written.groupBy("bucket").agg(F.max_by("attempt", "seq").alias("attempt"))
+        return {r.bucket: r.attempt for r in newest.collect()}
+
+    def commit_batches(self, files: DataFrame, attempt: str | None = None, buckets: list[int] | None = None) -> None:
         """Append one entry per batch of ``files`` (columns seq, _window,
         file_id) in a single write, so the batches commit together.
-        ``attempt`` names the folder that holds their rows."""
+        ``attempt`` names the folder that holds their rows, ``buckets`` the
+        team buckets that it has new versions of."""
         entries = files.groupBy("seq", "_window").agg(F.sort_array(F.collect_list("file_id")).alias("file_ids"))
         entries = entries.select(
             F.col("seq").cast("long").alias("seq"),
@@ -103,6 +115,7 @@ class Ledger:
             "file_ids",
             F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("committed_at"),
             F.lit(attempt).cast("string").alias("attempt"),
+            (F.array(*map(F.lit, buckets)) if buckets else F.lit(None)).cast("array<int>").alias("buckets"),
         )
         entries.coalesce(1).write.mode("append").parquet(self.path)
 
@@ -197,6 +210,15 @@ def committed_rows(spark: SparkSession, ledger: Ledger, out: str, assessments: D
     return spark.read.schema(schema).parquet(*(f"{out}/{a}" for a in attempts))
 
 
+def first_listings(workbooks: DataFrame) -> DataFrame:
+    """The file id under which each path was listed first.
+
+    A path listed again lands no new rows.
+    """
+    first = F.min_by("file_id", F.struct("loaded_at", "file_id"))
+    return workbooks.groupBy("source_path").agg(first.alias("file_id")).select("file_id")
+
+
 def run_scorecard_upsert(
     spark: SparkSession,
     assessments: DataFrame,
@@ -206,56 +228,55 @@ def run_scorecard_upsert(
     batch_days: int = DEFAULT_BATCH_DAYS,
     directorate: str = "",
     community: str = DEFAULT_COMMUNITY,
+    buckets: int = TEAM_BUCKETS,
 ) -> DataFrame:
     """Merge each pending batch into the pillar target; return the target.
 
     The pending rows are summarised once per (batch, team, check) in a single
-    scan; the merge loop then works on those partial sums only.
+    scan; the merge loop then works on those partial sums only. ``buckets``
+    must stay the same for one ``state_dir``.
     """
     ledger = Ledger(spark, state_dir)
     files, order, bad = plan_batches(spark, workbooks, ledger, batch_days, SCORE_COLUMNS)
     good = [(w, s) for w, s in order if bad is None or s < bad]
+    bucket = F.pmod(F.xxhash64(*TEAM_KEYS), F.lit(buckets)).cast("int").alias("bucket")
+    summary_schema = T.StructType(
+        [T.StructField(k, T.StringType()) for k in SUMMARY_KEYS] + [T.StructField(m, T.DoubleType()) for m in MEASURE_COLUMNS]
+    )
     if good:
-        chosen = files.where(F.col("seq") <= good[-1][1])
-        rows = tag_source(
-            assessments.join(sized_broadcast(chosen.select("source_path", "seq")), "source_path")
-        )
+        chosen = files.where(F.col("seq") <= good[-1][1]).join(first_listings(workbooks), "file_id", "left_semi")
+        rows = tag_source(assessments.join(sized_broadcast(chosen.select("source_path", "seq")), "source_path"))
         partials = status_summary(filter_rows(rows, directorate, community), ["seq"]).transform(durable)
-    for window, seq in good:
-        batch_summary = partials.where(F.col("seq") == seq).drop("seq")
-        last = ledger.last_seq()
-        previous = _version(spark, state_dir, "summary", last, batch_summary.schema)
-        summary = (
-            previous.unionByName(batch_summary)
-            .groupBy(*SUMMARY_KEYS)
-            .agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"), F.sum("pct").alias("pct"))
-            .withColumn("total", F.col("passed") + F.col("failed"))
-        )
-        summary.write.mode("overwrite").parquet(f"{state_dir}/summary/seq={seq}")
-        summary = spark.read.parquet(f"{state_dir}/summary/seq={seq}")
-        touched = batch_summary.select(*TEAM_KEYS).distinct()
-        touched_summary = summary.join(touched, TEAM_KEYS, "left_semi")
-        fresh = pillar_scores(indicator_scores(requirement_scores(touched_summary, weights)))
-        target_schema = fresh.schema
-        kept = _version(spark, state_dir, "target", last, target_schema).join(touched, TEAM_KEYS, "left_anti")
-        target = kept.unionByName(fresh).select(*PILLAR_COLUMNS)
-        target.write.mode("overwrite").parquet(f"{state_dir}/target/seq={seq}")
-        ledger.commit_batches(files.where(F.col("seq") == seq))
+        touched = {}
+        for r in partials.groupBy("seq").agg(F.sort_array(F.collect_set(bucket)).alias("buckets")).collect():
+            touched[r.seq] = r.buckets
+    versions = ledger.versions()
+    for _, seq in good:
+        own, attempt = touched.get(seq, []), f"{seq}-{uuid.uuid4().hex}"
+        if own:
+            summary = _buckets(spark, state_dir, "summary", versions, own, summary_schema)
+            summary = summary.unionByName(partials.where(F.col("seq") == seq).drop("seq")).groupBy(*SUMMARY_KEYS).agg(
+                *[F.sum(m).alias(m) for m in MEASURE_COLUMNS]
+            )
+            path = f"{state_dir}/summary/{attempt}"
+            _write_buckets(summary.select("*", bucket), path)
+            summary = spark.read.schema(summary_schema).parquet(path)
+            pillars = pillar_scores(indicator_scores(requirement_scores(summary, weights)))
+            _write_buckets(pillars.select("*", bucket), f"{state_dir}/target/{attempt}")
+        ledger.commit_batches(files.where(F.col("seq") == seq), attempt, own)
+        versions |= dict.fromkeys(own, attempt)
     _fail_on(files, bad, SCORE_COLUMNS, "scorecard merge")
-    last = ledger.last_seq()
-    if last is None:
-        empty_summary = status_summary(filter_rows(ingest_for_score(assessments, workbooks.limit(0))))
-        return pillar_scores(indicator_scores(requirement_scores(empty_summary, weights)))
-    return spark.read.parquet(f"{state_dir}/target/seq={last}")
+    empty = spark.createDataFrame([], summary_schema)
+    target_schema = pillar_scores(indicator_scores(requirement_scores(empty, weights))).schema
+    return _buckets(spark, state_dir, "target", versions, list(versions), target_schema)
 
 
-def ingest_for_score(assessments: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows of ``files`` tagged for scoring (no ingest-only header rule)."""
-    listed = files.select("source_path")
-    return tag_source(assessments.join(sized_broadcast(listed), "source_path", "left_semi"))
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    """Write a folder for each bucket, small ones by one task each."""
+    rows.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
 
 
-def _version(spark: SparkSession, state_dir: str, name: str, seq: int | None, schema) -> DataFrame:
-    if seq is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{state_dir}/{name}/seq={seq}")
+def _buckets(spark: SparkSession, state_dir: str, name: str, versions: dict[int, str], wanted: list[int], schema: T.StructType) -> DataFrame:
+    """The current rows of some buckets of a table."""
+    paths = [f"{state_dir}/{name}/{versions[b]}/bucket={b}" for b in wanted if b in versions]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

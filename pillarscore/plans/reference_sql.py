@@ -499,6 +499,59 @@ PILLAR_SCORE_CHANGE_SQL = _with(*MONTHLY_CTES) + (
     "WINDOW w AS (PARTITION BY release_train, squad, pillar, pillar_weight ORDER BY month)"
 )
 
+SCORE_RESTATEMENTS_SQL = _with(
+    *MONTHLY_CTES,
+    "landed AS (SELECT source_path, min(loaded_at) AS landed FROM workbooks GROUP BY source_path)",
+    "closing_rows AS (SELECT f.* FROM filtered f JOIN landed l ON f.source_path = l.source_path "
+    "WHERE l.landed AT TIME ZONE 'UTC' < f.month + INTERVAL 1 MONTH)",
+    summary_cte("closing_rows", "month", "closing_summary"),
+    reqs_cte("closing_summary", "month", "closing_reqs"),
+    inds_cte("closing_reqs", "month", "closing_inds"),
+    pillars_cte("closing_inds", "month", "closing_pillars"),
+) + """SELECT p.month, p.release_train, p.squad, p.pillar, p.pillar_weight, c.pillar_score AS closing_score, p.pillar_score,
+  CASE WHEN abs(p.pillar_score - c.pillar_score) < 1e-9 THEN 0.0 ELSE p.pillar_score - c.pillar_score END AS restatement
+FROM pillars p LEFT JOIN closing_pillars c USING (month, release_train, squad, pillar, pillar_weight)"""
+
+SCORE_CHANGE_DRIVERS_SQL = _with(
+    *MONTHLY_CTES,
+    "changes AS (SELECT month, release_train, squad, pillar, pillar_weight, lag(month) OVER (PARTITION BY release_train, "
+    "squad, pillar, pillar_weight ORDER BY month) AS previous_month FROM pillars)",
+    "points AS (SELECT month, release_train, squad, pillar, pillar_weight, indicator, requirement, max(result) AS result, "
+    "sum(result * requirement_weight / 100.0 * indicator_weight / 100.0 * pillar_weight / 100.0) AS points FROM reqs GROUP BY ALL)",
+    "now AS (SELECT c.previous_month, p.* FROM changes c JOIN points p USING (month, release_train, squad, pillar, "
+    "pillar_weight) WHERE c.previous_month IS NOT NULL)",
+    "before AS (SELECT c.month, c.previous_month, p.* EXCLUDE (month) FROM changes c JOIN points p ON p.month = c.previous_month "
+    "AND p.release_train = c.release_train AND p.squad = c.squad AND p.pillar = c.pillar AND p.pillar_weight = c.pillar_weight)",
+    "compared AS (SELECT month, release_train, squad, pillar, pillar_weight, indicator, requirement, previous_month, "
+    "b.result AS previous_result, n.result, coalesce(b.points, 0.0) AS previous_points, coalesce(n.points, 0.0) AS points "
+    "FROM now n FULL JOIN before b USING (month, release_train, squad, pillar, pillar_weight, indicator, requirement, previous_month))",
+) + "SELECT *, points - previous_points AS change FROM compared WHERE abs(points - previous_points) >= 1e-9"
+
+FAILING_STREAKS_SQL = _with(
+    *MONTHLY_CTES[:2],
+    summary_cte(extra="month"),
+    "results AS (SELECT *, CASE WHEN pct > 0 THEN pct WHEN total > 0 THEN 100.0 * passed / total ELSE 0.0 END AS result FROM summary)",
+    "counted AS (SELECT *, sum(CASE WHEN round(result, 9) < 100 THEN 0 ELSE 1 END) OVER (PARTITION BY release_train, squad, "
+    "indicator, requirement ORDER BY month DESC) AS good_since FROM results)",
+) + """SELECT release_train, squad, indicator, requirement, min(month) AS since, max(month) AS last_month,
+  count(*)::BIGINT AS months, arg_max(result, month) AS result
+FROM counted WHERE good_since = 0 GROUP BY ALL"""
+
+CHECK_QUARANTINE_SQL = _with(LOOKUP, REPAIRED, WEIGHTS) + f"""SELECT * FROM (
+  SELECT DISTINCT source_path, sheet_row, {DIRECTORATE} AS directorate, list_filter([
+    CASE WHEN {MEASURE()} IS NULL THEN 'unknown_status' END,
+    CASE WHEN release_train IS NULL THEN 'null_release_train' END,
+    CASE WHEN squad IS NULL THEN 'null_squad' END,
+    CASE WHEN indicator IS NULL THEN 'null_indicator' END,
+    CASE WHEN requirement IS NULL THEN 'null_requirement' END,
+    CASE WHEN NOT {VALID()} THEN 'invalid_quantity' END,
+    CASE WHEN {UNIDENTIFIED} AND NOT repaired THEN 'unresolved_team' END,
+    CASE WHEN indicator IS NOT NULL AND requirement IS NOT NULL AND NOT EXISTS (
+      SELECT 1 FROM weights w WHERE w.indicator = repaired.indicator AND w.requirement = repaired.requirement
+    ) THEN 'unconfigured_check' END], lambda x: x IS NOT NULL) AS reasons
+  FROM repaired
+) WHERE len(reasons) > 0"""
+
 INCREMENTAL_INGEST_SQL = INGEST_WORKBOOKS_SQL.replace(
     " FROM assessments a JOIN", ", w.file_id, w.loaded_at FROM assessments a JOIN"
 )
@@ -564,6 +617,10 @@ ORACLE_SQL: dict[str, str] = {
     "score_with_suggested_weights": SCORE_WITH_SUGGESTED_WEIGHTS_SQL,
     "monthly_pillar_scores": MONTHLY_PILLAR_SCORES_SQL,
     "pillar_score_change": PILLAR_SCORE_CHANGE_SQL,
+    "score_restatements": SCORE_RESTATEMENTS_SQL,
+    "score_change_drivers": SCORE_CHANGE_DRIVERS_SQL,
+    "failing_streaks": FAILING_STREAKS_SQL,
+    "check_quarantine": CHECK_QUARANTINE_SQL,
     "pillar_weight_split": PILLAR_WEIGHT_SPLIT_SQL,
     "header_check": HEADER_CHECK_SQL,
     "ingest_workbooks": INGEST_WORKBOOKS_SQL,

@@ -19,6 +19,7 @@ from pillarscore.operators import (
     diagnostics,
     estimates,
     graph,
+    history,
     labels,
     repair,
     scoring,
@@ -26,6 +27,7 @@ from pillarscore.operators import (
 )
 from pillarscore.plans import incremental, requests
 from pillarscore.plans.discover import run_discover_job
+from pillarscore.plans.quarantine import run_quarantine
 from pillarscore.plans.repair import run_repair_job
 from pillarscore.plans.score import run_score_job
 from pillarscore.session import durable, fresh_dir
@@ -272,6 +274,24 @@ def pillar_score_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.pillar_score_change(monthly_pillar_scores(spark, data_dir))
 
 
+def score_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far closed months' pillar scores moved through files that landed late."""
+    workbooks = read_table(spark, data_dir, "workbooks")
+    return history.score_restatements(monthly_rows(spark, data_dir), workbooks, _score_weights(spark, data_dir))
+
+
+def score_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks that caused each monthly change of a team's pillar score."""
+    flat = _score_weights(spark, data_dir)
+    monthly = scoring.status_summary(monthly_rows(spark, data_dir), ["month"])
+    return history.score_change_drivers(scoring.requirement_scores(monthly, flat, ["month"]))
+
+
+def failing_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks on which a team falls short now, and since which month."""
+    return history.failing_streaks(scoring.status_summary(monthly_rows(spark, data_dir), ["month"]))
+
+
 def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next month's pillar score per team from a line through its history."""
     return analytics.score_forecast(monthly_pillar_scores(spark, data_dir))
@@ -393,6 +413,18 @@ def repair_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repair_coverage(_assessments(spark, data_dir), _lookup(spark, data_dir))
 
 
+def check_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split rows into accepted and quarantined ones; return the latter's reasons."""
+    result = run_quarantine(
+        spark,
+        _assessments(spark, data_dir),
+        read_table(spark, data_dir, "code_map"),
+        read_table(spark, data_dir, "pillar_config"),
+        fresh_dir(spark, "quarantine"),
+    )
+    return result.quarantined.select("source_path", "sheet_row", "directorate", "reasons").distinct()
+
+
 def code_map_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes with several lookup entries and the entry that wins."""
     return audits.code_map_conflicts(read_table(spark, data_dir, "code_map"))

@@ -140,12 +140,12 @@ def tag_source(rows: DataFrame) -> DataFrame:
 def listed_rows(assessments: DataFrame, workbooks: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Rows of the files ``workbooks`` lists, tagged, with ``carry`` columns
     of their file; optional columns a file's header lacks are null."""
-    files = workbooks.select("source_path", F.col("header").alias("_header"), *carry)
-    joined = assessments.join(sized_broadcast(files), "source_path", "inner")
     optional = [c for c in ASSESSMENT_COLUMNS if c not in ("source_path", "sheet_row", *INGEST_COLUMNS)]
-    masked = joined.withColumns(
-        {c: F.when(F.array_contains("_header", c), F.col(c)) for c in optional}
-    )
+    # Flags instead of headers keep the broadcast small.
+    present = {c: F.coalesce(F.array_contains("header", c), F.lit(False)) for c in optional}
+    files = workbooks.select("source_path", *[f.alias(f"_has_{c}") for c, f in present.items()], *carry)
+    joined = assessments.join(sized_broadcast(files), "source_path", "inner")
+    masked = joined.withColumns({c: F.when(F.col(f"_has_{c}"), F.col(c)) for c in optional})
     return tag_source(masked.select(*ASSESSMENT_COLUMNS, *carry)).select(
         *ASSESSMENT_COLUMNS, "source_file", "directorate", *carry
     )

@@ -3,7 +3,10 @@ stops: a resumed run neither loses nor doubles anything."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import compare
+import golden
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +141,37 @@ def test_ingest_commits_batches_before_a_bad_header(spark, scratch):
     assert [r.file_id for r in incremental.Ledger(spark, scratch).processed_files().collect()] == [1]
     rows = incremental.committed_rows(spark, incremental.Ledger(spark, scratch), f"{scratch}/rows", golden.assessments(spark))
     assert rows.count() == 12
+
+
+def merge_input(spark, files: dict[int, list[str]]):
+    """Made-up rows: one file per landing day, with one check row per team."""
+    day = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    workbooks = [(i, f"/landing/{i}.xlsx", day + dt.timedelta(days=60 * i), golden.HEADER) for i in files]
+    rows = [
+        (f"/landing/{i}.xlsx", "CYBER SECURITY", "T", team, "I1", "R1", "Percentual obtido", "50")
+        for i, teams in files.items() for team in teams
+    ]
+    schema = "source_path string, community string, release_train string, squad string, indicator string, requirement string, status string, quantity string"
+    return (
+        spark.createDataFrame(rows, schema),
+        spark.createDataFrame(workbooks, "file_id long, source_path string, loaded_at timestamp, header array<string>"),
+    )
+
+
+def test_merge_writes_only_the_buckets_of_its_teams(spark, scratch):
+    weights = flatten_weights(golden.pillar_config(spark))
+    rows, workbooks = merge_input(spark, {0: [f"S{i}" for i in range(200)], 1: ["S7"], 2: []})
+    target = incremental.run_scorecard_upsert(spark, rows, workbooks, weights, scratch)
+    got = {r.squad: r.pct for r in target.collect()}
+    assert len(got) == 200 and got["S7"] == 100 and got["S8"] == 50
+    written = [len(r.buckets or []) for r in incremental.Ledger(spark, scratch).entries().orderBy("seq").collect()]
+    assert written == [incremental.TEAM_BUCKETS, 1, 0]
+
+
+def test_a_path_listed_again_counts_once(spark, scratch):
+    weights = flatten_weights(golden.pillar_config(spark))
+    rows, workbooks = merge_input(spark, {0: ["S1"], 1: ["S1"]})
+    again = workbooks.where("file_id = 0").selectExpr("9L file_id", "source_path", "loaded_at + interval 200 days loaded_at", "header")
+    incremental.run_scorecard_upsert(spark, rows, workbooks, weights, scratch)
+    target = incremental.run_scorecard_upsert(spark, rows, workbooks.union(again), weights, scratch)
+    assert [r.pct for r in target.collect()] == [100.0]

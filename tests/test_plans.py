@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from pillarscore.plans import reports
+from pillarscore.operators import repair, scoring, weights
+from pillarscore.plans import quarantine, reports
 from pillarscore.plans.reference_sql import ORACLE_SQL
+from pillarscore.sources import tables
 
 
 def plan(df) -> str:
@@ -34,7 +36,7 @@ def test_dimension_joins_broadcast(spark, small_dir, name):
 
 WRITING_JOBS = {
     "score_job", "run_metrics", "repair_job", "discover_job", "scorecard_run", "incremental_ingest",
-    "scorecard_upsert", "daily_check_counts",
+    "scorecard_upsert", "daily_check_counts", "scheduled_reports", "check_quarantine",
 }
 PLAIN_REPORTS = sorted(
     set(ORACLE_SQL)
@@ -52,3 +54,26 @@ def test_no_python_evaluation(spark, small_dir, name):
         assert marker not in p, (name, marker)
     for marker in ("CartesianProduct", "BroadcastNestedLoopJoin"):
         assert marker not in p, (name, marker)
+
+
+def job_steps(spark, data_dir) -> dict:
+    """The tables that writing jobs compute, before they write them."""
+    rows, workbooks = (tables.read_table(spark, data_dir, n) for n in ("assessments", "workbooks"))
+    flat = scoring.flatten_weights(tables.read_table(spark, data_dir, "pillar_config"))
+    lookup = repair.prepare_code_map(tables.read_table(spark, data_dir, "code_map"))
+    inventory = weights.requirement_inventory(reports.filtered(spark, data_dir))
+    return {
+        "suggestion": weights.suggest_weights(inventory),
+        "nested suggestion": weights.nest_weights(weights.suggest_weights(inventory)),
+        "repaired rows": repair.repair_owners(rows, lookup),
+        "judged rows": quarantine.with_reasons(repair.repair_owners(rows, lookup), flat),
+        "ingested rows": tables.listed_rows(rows, workbooks),
+        "ordered report": scoring.order_report(scoring.score(reports.filtered(spark, data_dir), flat), "pillars"),
+    }
+
+
+def test_steps_of_writing_jobs(spark, small_dir):
+    for name, df in job_steps(spark, small_dir).items():
+        p = plan(df)
+        for marker in ("Python", "Pandas", "CartesianProduct", "BroadcastNestedLoopJoin", "SortMergeJoin"):
+            assert marker not in p, (name, marker)
