@@ -310,7 +310,8 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     share id and text count as one document; of different texts under one id,
     the one with the smaller checksum is earlier. A null id sorts first.
     """
-    bits = exchange.range_bits(documents)
+    # Sorting takes many times the memory of what it sorts, so ranges are small.
+    bits = exchange.range_bits(documents) + 2
     filed = documents.select("doc_id", "text").mapInPandas(_file(bits), exchange.PARCEL)
     met = filed.groupBy("part").applyInPandas(_met(bits), exchange.PARCEL)
     entries = "owner long, crc long, entries binary"
@@ -319,7 +320,8 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     owner = F.coalesce("doc_id", F.lit(exchange.NULL_ID)).alias("owner")
     texts = documents.select("doc_id", "text", owner, F.crc32(F.coalesce("text", F.lit(""))).alias("crc"))
     same = ["owner", "crc"]
-    sent = texts.join(live, same).dropDuplicates(same).select("text", "entries")
+    # With the same columns as in the last join, the texts are shuffled once.
+    sent = texts.join(live, same).dropDuplicates(same).select("doc_id", "text", "entries")
     sent = sent.mapInPandas(_send_bytes(bits), exchange.PARCEL)
     spans = sent.groupBy("part").applyInPandas(_repeats(bits), exchange.PARCEL)
     spans = spans.groupBy("part").applyInPandas(_by_document(_SPAN, 0), entries)
