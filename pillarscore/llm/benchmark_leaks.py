@@ -66,8 +66,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, crc (checksum of the text), item_id, n_shingles of the
     item and n_shared. A pair is returned if the document has at least 75 % of
     the item's distinct five-word shingles, ignoring case. A text of fewer
-    than five words is one shingle as a whole. Texts that are null or without
-    words match nothing. Repeated rows count once.
+    than five words is one shingle as a whole, so an item that short is found
+    only in texts that equal it, not inside longer ones. Texts that are null
+    or without words match nothing. Repeated rows count once.
     """
     items = _hashed(_with_words(benchmark.select("item_id", "text").distinct()))
     items = items.select("item_id", F.xxhash64("item_id", "text").alias("item"), "hashes", _strings("words").alias("shingles"))
@@ -94,6 +95,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``documents`` without the rows that contain a benchmark item."""
-    leaks = find_leaks(documents, benchmark).select(F.col("doc_id").alias("leak_id"), F.col("crc").alias("leak_crc"))
-    same = F.col("doc_id").eqNullSafe(F.col("leak_id")) & (F.crc32("text") == F.col("leak_crc"))
-    return documents.join(sized_broadcast(leaks.distinct().transform(staged, "leaks")), same, "left_anti")
+    leaks = find_leaks(documents, benchmark).select("doc_id", "crc").distinct().transform(staged, "leaks")
+    same = F.col("documents.doc_id").eqNullSafe(F.col("leaks.doc_id"))
+    same = same & (F.crc32("documents.text") == F.col("leaks.crc"))
+    return documents.alias("documents").join(sized_broadcast(leaks).alias("leaks"), same, "left_anti")

@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from pillarscore.llm.numbering import numbered
 from pillarscore.session import sized_broadcast, staged
 
+# A tag ends at the first ">" outside quotes. A quote counts only if a value could
+# end where it closes, so one that is never closed hides no text. Nothing is read
+# twice: possessive repeats keep the time in proportion to the page.
 _PIECE = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|select|svg|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
+    r"|<(/?)([a-z][\w:-]*)((?:[^'\">]++|\"[^\"]*+\"(?=[\s/>])|'[^']*+'(?=[\s/>])|['\"])*+)(?:>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.I | re.S,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -45,6 +48,8 @@ ASIDE_NAMES = set(
     "signup share sharing social related recommended comment comments disqus complementary contentinfo search".split()
 )
 COMMENT_NAMES = {"comment", "comments", "disqus"}
+# What such names say about the form of a part, not about what is in it.
+FORM_NAMES = set("area bar block box button buttons container form inner item items links list section slot thread unit widget wrapper".split())
 
 OPEN, ARTICLE, AROUND = 0, 1, 2
 
@@ -54,9 +59,13 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "main"):
         return False
-    names = {w for m in _NAMES.finditer(attributes) for v in m.groups() if v for w in re.split(r"[\s_]+", v.lower())}
-    names |= {part for n in names if not n.startswith(("has-", "with-", "no-")) for part in n.split("-")}
-    return bool(names & (COMMENT_NAMES if tag == "article" else ASIDE_NAMES))
+    names = {w for m in _NAMES.finditer(attributes) for v in m.groups() if v for w in v.lower().split()}
+    parts = [re.split("[-_]+", n) for n in names if not n.startswith(("has-", "with-", "no-"))]
+    wanted = COMMENT_NAMES if tag == "article" else ASIDE_NAMES
+    if in_article:
+        # There a name must say nothing else: "share-bar" goes, "share-price" stays.
+        return any(wanted & set(p) and set(p) <= ASIDE_NAMES | FORM_NAMES for p in parts)
+    return any(wanted & set(p) for p in parts)
 
 
 def page_lines(page: str | None) -> list[tuple[int, str]]:

@@ -281,7 +281,8 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     """
     groups = near_duplicates(documents)
     first = F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("crc") == F.col("component_crc"))
-    keep = groups.where(first).select(F.col("doc_id").alias("keep_id"), F.col("crc").alias("keep_crc")).distinct()
-    text = F.crc32(F.coalesce("text", F.lit("")))
-    same = F.coalesce("doc_id", F.lit(exchange.NULL_ID)) == F.coalesce("keep_id", F.lit(exchange.NULL_ID))
-    return documents.join(keep, same & (text == F.col("keep_crc")), "left_semi")
+    keep = groups.where(first).select("doc_id", "crc").distinct()
+    text = F.crc32(F.coalesce("documents.text", F.lit("")))
+    null = F.lit(exchange.NULL_ID)
+    same = F.coalesce("documents.doc_id", null) == F.coalesce("keep.doc_id", null)
+    return documents.alias("documents").join(keep.alias("keep"), same & (text == F.col("keep.crc")), "left_semi")

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,6 +121,7 @@ def _send_bytes(bits: int):
     """Fragments with their bytes, to the range of their hash."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        compressor = zstandard.ZstdCompressor(level=1)
         for batch in exchange.blocks(batches):
             columns = exchange.unpack(list(batch["entries"]), _FRAGMENT)
             # A fragment is called by the place of its bytes in this block.
@@ -141,7 +143,7 @@ def _send_bytes(bits: int):
                 end = begin + abs(columns[4][own]) + WINDOW - 1
                 body = b"".join(whole[x:y] for x, y in zip(begin.tolist(), end.tolist()))
                 head = np.array([len(own)], np.uint32).tobytes()
-                rows.append((int(part[own[0]]), 0, head + exchange.pack(*(c[own] for c in columns)) + body))
+                rows.append((int(part[own[0]]), 0, head + exchange.pack(*(c[own] for c in columns)) + compressor.compress(body)))
             yield exchange.frame(rows)
 
     return run
@@ -228,7 +230,7 @@ def _repeats(bits: int):
         for body in rows["body"]:
             n = int(np.frombuffer(body, np.uint32, 1)[0])
             heads.append(body[4 : 4 + n * width])
-            bytes_.append(body[4 + n * width :])
+            bytes_.append(zstandard.decompress(body[4 + n * width :]))
         keys, doc, crc, first, count = exchange.unpack(heads, _FRAGMENT)
         data = np.frombuffer(b"".join(bytes_), np.uint8)
         turning, count = count < 0, abs(count)

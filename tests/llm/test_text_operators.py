@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -217,3 +218,35 @@ def test_toxic_texts_are_told_apart(spark):
     labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(150)], "doc_id long, quality int, toxic int")
     got = {r.doc_id: r.is_toxic for r in toxicity_chain.toxicity(documents, labels).collect()}
     assert all(got[i] == (i % 4 == 0) for i in range(150, 200))
+
+
+def test_markup_of_pages():
+    # Made-up markup with a quote that is never closed, and names that only look like adverts.
+    def texts(page: str) -> list[tuple]:
+        return page_diff.page_lines(page)
+
+    assert texts('<p data-x="q>Four</p>five<p title="a>b" id=x>six') == [(0, "Four"), (0, "five"), (0, "six")]
+    names = {"share-price": "12", "search-results": "r", "share-bar": "s", "ad": "x", "comment-list": "c", "note": "n"}
+    article = "".join(f'<div class="{name}">{text}</div>' for name, text in names.items())
+    kept = [text for kind, text in texts(f"<article>{article}</article>") if kind == page_diff.ARTICLE]
+    assert kept == ["12", "r", "n"]
+    assert texts("one <b>two</b><p class='three") == [(0, "one two")]
+
+
+@pytest.mark.parametrize("piece", ['<p data-x="q>Four</p>', '<p data="', "<a x='\" ", "<!x"])
+def test_stray_quotes_take_linear_time(piece):
+    start = time.process_time()
+    page_diff.page_lines(piece * (5_000_000 // len(piece)))
+    assert time.process_time() - start < 20
+
+
+def test_filters_take_columns_of_any_name(spark):
+    names = ["keep_id", "keep_crc", "leak_id", "leak_crc", "crc", "item", "component_id", "hash"]
+    text = " ".join(f"word{i}" for i in range(40))
+    rows = [(1, text, *"abcdefgh"), (2, text, *"abcdefgh"), (3, f"before {text}x after", *"abcdefgh")]
+    documents = spark.createDataFrame(rows, f"doc_id long, text string, {', '.join(f'{n} string' for n in names)}")
+    benchmark = spark.createDataFrame([(1, text)], "item_id long, text string")
+    distinct = shingle_join.keep_one_of_each(documents)
+    assert distinct.columns == documents.columns and [r.doc_id for r in distinct.collect()] == [1]
+    assert benchmark_leaks.drop_leaks(documents, benchmark).count() == 0
+    assert benchmark_leaks.drop_leaks(documents, benchmark.limit(0)).columns == documents.columns
