@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pillarscore.llm import benchmark_leaks, chunk_dedup, compression_rules, cutting_stock
@@ -250,3 +251,15 @@ def test_filters_take_columns_of_any_name(spark):
     assert distinct.columns == documents.columns and [r.doc_id for r in distinct.collect()] == [1]
     assert benchmark_leaks.drop_leaks(documents, benchmark).count() == 0
     assert benchmark_leaks.drop_leaks(documents, benchmark.limit(0)).columns == documents.columns
+
+
+def test_the_end_of_a_text_is_judged(spark):
+    r = random.Random(2)
+    words = ["".join(r.choice("abcdefghij") for _ in range(r.randint(3, 9))) for _ in range(300)]
+    prose = " ".join(r.choice(words) for _ in range(750))[:4200]
+    noise = " ".join("".join(chr(r.randint(35, 126)) for _ in range(40)) for _ in range(90))
+    rows = [(1, prose), (2, prose + " " + noise), (3, prose[:4096]), (4, None)]
+    bands = ((0, 0.0, 0.7),)
+    got = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", compression_rules.quality(F.col("text"), bands).alias("q"))
+    chunks = {r.doc_id: (r.q.n_chunks, r.q.n_bad_chunks) for r in got.collect()}
+    assert chunks == {1: (2, 0), 2: (2, 1), 3: (0, 0), 4: (0, 0)}
