@@ -1,9 +1,11 @@
 """Exact and fast token ids for whole texts.
 
-Byte-pair tokenizers merge bytes inside short pieces of text only, and every
-piece ends where a word is followed by a space. So a text can be cut before
-its spaces, each distinct word encoded once per worker, and the ids put
-together again. Natural text repeats its words, which makes this several times
+Byte-pair tokenizers merge bytes inside short pieces of text only. A piece ends
+where a word is followed by a space, and where a letter or number is followed by
+a line break or an ASCII sign other than an apostrophe. So a text can be cut
+before its spaces and each distinct word encoded once per worker; a new word is
+itself put together from parts that other words share, such as the word without
+its full stop. Natural text repeats its words, which makes this several times
 faster than encoding every text as a whole. Texts in which a space stands
 inside a longer run of white space are encoded as a whole instead, because
 there the cut could change the pieces; so are texts that contain an added token
@@ -14,24 +16,77 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 
-# A space with white space on both sides (or at the end), control characters
-# that are white space for some libraries only, and the mark used below.
-_UNSAFE = re.compile(r"\s (?:\s|\Z)|[\x01\x1c-\x1f]")
+# A space with white space on both sides (or at the end).
+_UNSAFE = re.compile(r" (?<=\s )(?:\s|\Z)")
 
-# Stands between words that are encoded together; no merge contains it.
+# Control characters that are white space for some libraries only, and those
+# that have a meaning of their own below.
+_CONTROLS = "\x01\x1c\x1d\x1e\x1f"
+
+# Where a word is cut into parts: after a letter or number and before a sign, and
+# after a single line break.
+_CUT = re.compile(r"(?<=[^\W_])(?=[\n!-&(-/:-@\[-`{-~])|(?<=\S\n)(?=\S)")
+
+# Stands between parts that are encoded together; no merge contains it.
 _MARK = " \x01"
 
-# Distinct words kept per worker before its memory starts afresh.
-MAX_WORDS = 600_000
+# Stands before the first word of a text, which has no space of its own.
+_FIRST = "\x01"
+
+# Stand between words and between parts while new words are cut.
+_WORD, _PART = "\x1c", "\x1d"
+
+# Distinct words and parts kept per worker before their memory starts afresh.
+MAX_WORDS = 300_000
+MAX_PARTS = 600_000
 
 # Texts are encoded in blocks of about this many characters.
 BLOCK_CHARS = 2_000_000
 
 
+def _take(ids: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the given rows, end to end, and how many each row has."""
+    starts = bounds[rows]
+    lengths = bounds[rows + 1] - starts
+    ends = np.cumsum(lengths)
+    pick = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+    return ids[pick], lengths
+
+
+def _sums(lengths: np.ndarray, counts: list[int]) -> np.ndarray:
+    """Sums over runs of ``counts`` lengths; every run has one at least."""
+    return np.add.reduceat(lengths, np.cumsum([0, *counts[:-1]]))
+
+
+class IdMemory:
+    """Token ids of distinct strings, numbered in the order they first come."""
+
+    def __init__(self):
+        self.index: dict[str, int] = defaultdict(count().__next__)
+        self.bounds = np.zeros(1, np.int64)  # string i has ids[bounds[i]:bounds[i + 1]]
+        self.ids = np.zeros(1 << 16, np.uint32)
+
+    def rows(self, strings: list[str], learn) -> np.ndarray:
+        """The number of each string; ``learn`` gives ids and lengths of new ones."""
+        known = len(self.index)
+        rows = np.fromiter(map(self.index.__getitem__, strings), np.int64, len(strings))
+        if len(self.index) > known:
+            new = list(islice(reversed(self.index), len(self.index) - known))[::-1]
+            ids, lengths = learn(new)
+            used = int(self.bounds[-1])
+            while used + len(ids) > len(self.ids):
+                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            self.ids[used : used + len(ids)] = ids
+            self.bounds = np.concatenate([self.bounds, used + np.cumsum(lengths)])
+        return rows
+
+
 class WordEncoder:
     """Encodes texts with a ``tokenizers`` file, word by word.
 
@@ -40,73 +95,73 @@ class WordEncoder:
     or empty text has no ids.
     """
 
-    def __init__(self, path: str, max_words: int = MAX_WORDS):
+    def __init__(self, path: str, max_words: int = MAX_WORDS, max_parts: int = MAX_PARTS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.max_words = max_words
+        self.max_words, self.max_parts = max_words, max_parts
         self.mark_ids = len(self._whole(f"a{_MARK}")) - 1
         self.mark_id = self._whole(_MARK)[-1]
-        self._clear()
+        self.words, self.parts = IdMemory(), IdMemory()
 
     def _whole(self, text: str) -> list[int]:
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _clear(self) -> None:
-        self.index: dict[str, int] = {}
-        self.bounds = np.zeros(1, np.int64)  # word i has ids[bounds[i]:bounds[i + 1]]
-        self.ids = np.zeros(1 << 16, np.uint32)
-
-    def _learn(self, words: list[str]) -> None:
-        # A word without its own space would run into the mark before it.
-        words.sort(key=lambda w: w[:1] == " ")
-        first = sum(w[:1] != " " for w in words)
-        lines = [w + _MARK for w in words[:first]]
-        lines += [_MARK.join([*words[i : i + 200], ""]) for i in range(first, len(words), 200)]
-        bounds, used = [self.bounds], int(self.bounds[-1])
+    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # A part that starts with a sign would run into the mark before it.
+        alone = np.array([not (p[:1] == " " or p[:1].isalpha()) for p in parts])
+        order = np.argsort(~alone, kind="stable")
+        first, ordered = int(alone.sum()), [parts[i] for i in order]
+        lines = [p + _MARK for p in ordered[:first]]
+        lines += [_MARK.join([*ordered[i : i + 200], ""]) for i in range(first, len(ordered), 200)]
+        found, bounds, used = [], [np.zeros(1, np.int64)], 0
         for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
             ids = np.asarray(line.ids, np.uint32)
             marks = np.flatnonzero(ids == self.mark_id)
-            ends = used + marks + 1 - self.mark_ids * np.arange(1, len(marks) + 1)
-            while ends[-1] > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[used : ends[-1]] = np.delete(ids, [marks - k for k in range(self.mark_ids)])
-            bounds.append(ends)
-            used = int(ends[-1])
-        self.bounds = np.concatenate(bounds)
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+            bounds.append(used + marks + 1 - self.mark_ids * np.arange(1, len(marks) + 1))
+            found.append(np.delete(ids, [marks - k for k in range(self.mark_ids)]))
+            used += len(found[-1])
+        return _take(np.concatenate(found), np.concatenate(bounds), np.argsort(order))
+
+    def _compose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new words, from those of their parts."""
+        # All words at once: one pass over a long string is much faster.
+        cut = _CUT.sub(_PART, (_WORD + _WORD.join(words)).replace(_WORD, _WORD + " "))
+        cut = cut.replace(f"{_WORD} {_FIRST}", _WORD)[1:]
+        counts = [w.count(_PART) + 1 for w in cut.split(_WORD)]
+        rows = self.parts.rows(cut.replace(_WORD, _PART).split(_PART), self._encode_parts)
+        ids, lengths = _take(self.parts.ids, self.parts.bounds, rows)
+        return ids, _sums(lengths, counts)
 
     def _rows(self, words: list[str]) -> np.ndarray:
-        """The number of each word in the memory, after learning new ones."""
-        at = list(map(self.index.get, words))
-        if None in at:
-            if len(self.index) > self.max_words:
-                self._clear()
-            self._learn(list(dict.fromkeys(w for w in words if w not in self.index)))
-            at = list(map(self.index.get, words))
-        return np.fromiter(at, np.int64, len(at))
+        if len(self.words.index) > self.max_words:
+            self.words = IdMemory()
+        if len(self.parts.index) > self.max_parts:
+            self.parts = IdMemory()
+        return self.words.rows(words, self._compose)
 
     def _block(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         words, counts = [], []
         for text in texts:
-            head, *rest = text.split(" ")
-            words.append(head)
-            words.extend(map(" ".__add__, rest))
-            counts.append(len(rest) + 1)
-        at = self._rows(words)
-        starts, lengths = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
-        ends = np.cumsum(lengths)
-        pick = np.arange(int(ends[-1])) + np.repeat(starts - ends + lengths, lengths)
-        return self.ids[pick], np.add.reduceat(lengths, np.cumsum([0, *counts[:-1]]))
+            own = text.split(" ")
+            own[0] = _FIRST + own[0]
+            words += own
+            counts.append(len(own))
+        rows = self._rows(words)
+        ids, lengths = _take(self.words.ids, self.words.bounds, rows)
+        return ids, _sums(lengths, counts)
+
+    def _cuttable(self, text: str) -> bool:
+        return not (_UNSAFE.search(text) or any(c in text for c in (*_CONTROLS, *self.added)))
 
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of every whole text, as unsigned 32-bit integers."""
         out = [np.zeros(0, np.uint32)] * len(texts)
         block, size = [], 0
         for i, text in enumerate(texts):
-            if text and (_UNSAFE.search(text) or any(t in text for t in self.added)):
+            if text and not self._cuttable(text):
                 out[i] = np.asarray(self._whole(text), np.uint32)
             elif text:
                 block.append(i)
