@@ -5,6 +5,13 @@ such a place. A segment tree per document holds the characters and tokens of
 these pieces. An edit finds its pieces by descending the tree, encodes only
 them (and a neighbour, where the edit removes the white space between two) and
 updates the sums on the way up.
+
+Trees can be kept in a table between edits: ``edited_trees`` takes the trees
+that an earlier run returned and encodes nothing but the edited places::
+
+    trees = edited_trees(documents, first_edits, tokenizer)
+    trees.write.parquet(folder)
+    edited_trees(spark.read.parquet(folder), next_edits, tokenizer)
 """
 
 from __future__ import annotations
@@ -27,26 +34,75 @@ _STARTS = re.compile(_SPACE)
 _ENDS = re.compile(_SPACE + r"\Z")
 
 EDITS = "array<struct<at: int, length: int, text: string>>"
+COUNTS = "doc_id long, n_before long, n_after long, n_edits int, n_encoded long"
+
+# Distinct pieces whose counts a worker keeps before its memory starts afresh.
+MAX_PIECES = 300_000
+
+
+class PieceCounts:
+    """Token counts of pieces; each distinct piece is encoded once."""
+
+    def __init__(self, tokenizer: str):
+        self.encoder, self.known = word_encoder(tokenizer), {}
+
+    def __call__(self, pieces: list[str]) -> list[int]:
+        counts = list(map(self.known.get, pieces))
+        if None in counts:
+            if len(self.known) > MAX_PIECES:
+                self.known = {}
+            new = list(set(pieces).difference(self.known))
+            self.known.update(zip(new, map(len, self.encoder.encode_all(new))))
+            counts = list(map(self.known.__getitem__, pieces))
+        return counts
 
 
 class TokenTree:
-    """The pieces of one text with sums of their characters and tokens."""
-
-    def __init__(self, text: str, count):
-        self.count = count
-        self.pieces = _PIECE.findall(text) or [""]
-        self.size = 1 << (len(self.pieces) - 1).bit_length()
-        self.chars = np.zeros(2 * self.size, np.int64)
-        self.tokens = np.zeros(2 * self.size, np.int64)
-        self.encoded = 0
-        end = self.size + len(self.pieces)
-        self.chars[self.size : end] = [len(p) for p in self.pieces]
-        self.tokens[self.size : end] = count(self.pieces)
-        for row in (self.chars, self.tokens):
-            level = self.size
-            while level > 1:
-                row[level // 2 : level] = row[level : 2 * level].reshape(-1, 2).sum(axis=1)
-                level //= 2
+    """The pieces of one text with sums of their characters and tokens.
+
+    ``leaves`` are the characters and tokens of each piece, where an earlier
+    tree of the same text has them; then nothing is encoded here.
+    """
+
+    def __init__(self, text: str, count, leaves: tuple[np.ndarray, np.ndarray] | None = None):
+        self.text, self.count, self.changed, self.encoded = text, count, {}, 0
+        if leaves is None:
+            leaves = self._leaves(text)
+        self.length = len(leaves[0])
+        self.starts = np.concatenate([[0], np.cumsum(leaves[0], dtype=np.int64)])
+        self.size = 1 << (self.length - 1).bit_length()
+        sums = np.zeros((2, 2 * self.size), np.int64)
+        sums[:, self.size : self.size + self.length] = leaves
+        level = self.size
+        while level > 1:
+            np.add(sums[:, level : 2 * level : 2], sums[:, level + 1 : 2 * level : 2], out=sums[:, level // 2 : level])
+            level //= 2
+        self.chars, self.tokens = sums
+
+    def _leaves(self, text: str) -> tuple[list[int], list[int]]:
+        pieces = _PIECE.findall(text) or [""]
+        return list(map(len, pieces)), self.count(pieces)
+
+    def _piece(self, piece: int) -> str:
+        own = self.changed.get(piece)
+        return self.text[self.starts[piece] : self.starts[piece + 1]] if own is None else own
+
+    def edited(self) -> tuple[str, np.ndarray, np.ndarray]:
+        """The text after its edits and the leaves of its tree."""
+        texts, chars, tokens, at = [], [], [], 0
+        leaves = slice(self.size, self.size + self.length)
+        old_chars, old_tokens = self.chars[leaves], self.tokens[leaves]
+        for piece in sorted(self.changed):
+            # An edited place may hold many words by now, so it is cut again.
+            own = self._leaves(self.changed[piece]) if self.changed[piece] else ([], [])
+            texts += [self.text[self.starts[at] : self.starts[piece]], self.changed[piece]]
+            chars += [old_chars[at:piece], own[0]]
+            tokens += [old_tokens[at:piece], own[1]]
+            at = piece + 1
+        text = "".join([*texts, self.text[self.starts[at] :]])
+        if not text:
+            return text, np.zeros(1, np.uint32), np.zeros(1, np.uint32)
+        return text, *(np.concatenate(x).astype(np.uint32) for x in ([*chars, old_chars[at:]], [*tokens, old_tokens[at:]]))
 
     def _find(self, at: int) -> tuple[int, int]:
         """The piece with character ``at``, and the place of ``at`` in it."""
@@ -59,7 +115,7 @@ class TokenTree:
         return node - self.size, at
 
     def _set(self, piece: int, text: str, tokens: int) -> None:
-        self.pieces[piece] = text
+        self.changed[piece] = text
         node = self.size + piece
         more = len(text) - self.chars[node], tokens - self.tokens[node]
         while node:
@@ -70,8 +126,8 @@ class TokenTree:
     def _neighbour(self, piece: int, step: int) -> int | None:
         """The next piece that has text, if any."""
         piece += step
-        while 0 <= piece < len(self.pieces):
-            if self.pieces[piece]:
+        while 0 <= piece < self.length:
+            if self.chars[self.size + piece]:
                 return piece
             piece += step
         return None
@@ -83,23 +139,54 @@ class TokenTree:
         length = min(max(length, 0), total - at)
         first, offset = self._find(at)
         last, left = self._find(at + length)
-        old = "".join(self.pieces[first : last + 1])
+        old = "".join(map(self._piece, range(first, last + 1)))
         touched = old[:offset] + text + old[offset + length :]
         before = self._neighbour(first, -1)
         while before is not None and not _STARTS.match(touched):
-            touched, first = self.pieces[before] + touched, before
+            touched, first = self._piece(before) + touched, before
             before = self._neighbour(first, -1)
         after = self._neighbour(last, 1)
         while after is not None and (not touched or _ENDS.search(touched)):
-            touched, last = touched + self.pieces[after], after
+            touched, last = touched + self._piece(after), after
             after = self._neighbour(last, 1)
         self.encoded += len(touched)
         self._set(first, touched, int(self.count([touched])[0]))
         for piece in range(first + 1, last + 1):
-            if self.pieces[piece]:
+            if self.chars[self.size + piece]:
                 self._set(piece, "", 0)
 
 
+def _edited(rows: DataFrame, edits: DataFrame, tokenizer: str, keep_trees: bool) -> DataFrame:
+    """Apply the edits to texts, or to the trees that come with them."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        count = PieceCounts(tokenizer)
+        for batch in batches:
+            out, kept = [], []
+            for doc, text, chars, tokens, changes in batch.itertuples(index=False):
+                stored = None if chars is None else (np.frombuffer(chars, "<u4"), np.frombuffer(tokens, "<u4"))
+                tree = TokenTree(text or "", count, stored)
+                n, changes = int(tree.tokens[1]), [] if changes is None else changes
+                for change in changes:
+                    tree.edit(change["at"] or 0, change["length"] or 0, change["text"] or "")
+                doc = None if pd.isna(doc) else int(doc)
+                out.append((doc, n, int(tree.tokens[1]), len(changes), tree.encoded))
+                if keep_trees:
+                    text, *leaves = tree.edited()
+                    kept.append((text, *(x.astype("<u4").tobytes() for x in leaves)))
+            names = ["doc_id", "n_before", "n_after", "n_edits", "n_encoded"]
+            frame = pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
+            if keep_trees:
+                frame[["text", "chars", "tokens"]] = pd.DataFrame(kept, columns=["text", "chars", "tokens"])
+            yield frame
+
+    repeated = F.raise_error(F.concat(F.lit("several rows of edits for document "), F.col("doc_id").cast("string")))
+    only = F.when(F.count("*") > 1, repeated).otherwise(F.first("edits"))
+    own = edits.where("doc_id is not null").groupBy("doc_id").agg(only.alias("edits"))
+    schema = COUNTS + (", text string, chars binary, tokens binary" if keep_trees else "")
+    return rows.join(own, "doc_id", "left").mapInPandas(run, schema)
+
+
 def count_after_edits(documents: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
     """Token counts of each document before and after its edits.
 
@@ -111,31 +198,19 @@ def count_after_edits(documents: DataFrame, edits: DataFrame, tokenizer: str) ->
     n_edits and n_encoded, the characters encoded again. Null texts are empty;
     edits without a document are ignored; repeated documents each get a row.
     """
+    no_tree = [F.lit(None).cast("binary").alias(c) for c in ("chars", "tokens")]
+    return _edited(documents.select("doc_id", "text", *no_tree), edits, tokenizer, False)
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = word_encoder(tokenizer)
 
-        def count(pieces: list[str]) -> list[int]:
-            return [len(i) for i in encoder.encode_all(pieces)]
+def edited_trees(trees: DataFrame, edits: DataFrame, tokenizer: str) -> DataFrame:
+    """Edited texts with their trees, for the next edits to start from.
 
-        for batch in batches:
-            out = []
-            for doc, text, changes in zip(batch["doc_id"], batch["text"], batch["edits"]):
-                doc, changes = None if pd.isna(doc) else int(doc), [] if changes is None else changes
-                if not len(changes):
-                    n = count([text or ""])[0]
-                    out.append((doc, n, n, 0, 0))
-                    continue
-                tree = TokenTree(text or "", count)
-                n = int(tree.tokens[1])
-                for change in changes:
-                    tree.edit(change["at"] or 0, change["length"] or 0, change["text"] or "")
-                out.append((doc, n, int(tree.tokens[1]), len(changes), tree.encoded))
-            names = ["doc_id", "n_before", "n_after", "n_edits", "n_encoded"]
-            yield pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
-
-    repeated = F.raise_error(F.concat(F.lit("several rows of edits for document "), F.col("doc_id").cast("string")))
-    only = F.when(F.count("*") > 1, repeated).otherwise(F.first("edits"))
-    own = edits.where("doc_id is not null").groupBy("doc_id").agg(only.alias("edits"))
-    rows = documents.select("doc_id", "text").join(own, "doc_id", "left")
-    return rows.mapInPandas(run, "doc_id long, n_before long, n_after long, n_edits int, n_encoded long")
+    ``trees`` is a table of documents, or what this function returned before;
+    then only edited places are encoded. ``edits`` and the counts returned are
+    those of ``count_after_edits``. Further columns: text, the text after its
+    edits (null texts become empty), and the characters and tokens of its
+    pieces as little-endian unsigned 32-bit integers.
+    """
+    if not {"chars", "tokens"} <= set(trees.columns):
+        trees = trees.select("doc_id", "text", *(F.lit(None).cast("binary").alias(c) for c in ("chars", "tokens")))
+    return _edited(trees.select("doc_id", "text", "chars", "tokens"), edits, tokenizer, True)

@@ -190,6 +190,29 @@ def test_counts_follow_edits(tokenizer):
             tree.edit(at, n, new)
             text = text[:at] + new + text[at + n :]
             assert tree.tokens[1] == len(plain.encode(text, add_special_tokens=False).ids)
+        kept, chars, tokens = tree.edited()
+        assert (kept, chars.sum(), tokens.sum()) == (text, len(text), tree.tokens[1])
+
+
+def test_kept_trees_take_further_edits_without_encoding_texts(spark, documents, empty, tokenizer, tmp_path):
+    schema = f"doc_id long, edits {edit_counts.EDITS}"
+    first = {7: [(5, 3, "new\nwords, "), (0, 0, "x")], 21: [(0, 0, "no longer empty")]}
+    second = {7: [(9, 4, " and more"), (700, 900, "")], 0: [(0, 10**6, "")]}
+    texts = {r[0]: r[1] or "" for r in invented_texts()}
+    plain, trees = Tokenizer.from_file(tokenizer), documents.withColumn("chars_read", F.lit(1))
+    for step, edits in enumerate((first, second)):
+        trees = edit_counts.edited_trees(trees, spark.createDataFrame(list(edits.items()), schema), tokenizer)
+        trees.write.parquet(f"{tmp_path}/{step}")
+        trees = spark.read.parquet(f"{tmp_path}/{step}")
+        for doc, changes in edits.items():
+            for at, n, new in changes:
+                texts[doc] = texts[doc][:at] + new + texts[doc][at + n :]
+        rows = trees.collect()
+        assert len(rows) == len(invented_texts())
+        assert all(r.text == texts[r.doc_id] for r in rows)
+        assert all(r.n_after == len(plain.encode(r.text, add_special_tokens=False).ids) for r in rows)
+        assert max(r.n_encoded for r in rows) < 100
+    assert edit_counts.edited_trees(empty, spark.createDataFrame([], schema), tokenizer).count() == 0
 
 
 def test_several_rows_of_edits_for_a_document_are_an_error(spark, documents, tokenizer):
