@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pillarscore.llm.exchange import blocks
 from pillarscore.llm.tokens import word_encoder
 
 # White space with the word after it. Control characters that only some
@@ -49,13 +50,20 @@ class PieceCounts:
     def __call__(self, pieces: list[str]) -> list[int]:
         counts = list(map(self.known.get, pieces))
         if None in counts:
-            if len(self.known) > MAX_PIECES:
-                self.known = {}
-            new = list(set(pieces).difference(self.known))
-            self.known.update(zip(new, map(len, self.encoder.encode_all(new))))
+            self._learn(pieces)
             counts = list(map(self.known.__getitem__, pieces))
         return counts
 
+    def _learn(self, pieces: list[str]) -> None:
+        new = list(set(pieces).difference(self.known))
+        self.known.update(zip(new, self.encoder.count_all(new)))
+
+    def prepare(self, texts: list[str]) -> None:
+        """Encode the new pieces of many texts at once, which is faster."""
+        if len(self.known) > MAX_PIECES:
+            self.known = {}
+        self._learn([p for text in texts for p in _PIECE.findall(text)])
+
 
 class TokenTree:
     """The pieces of one text with sums of their characters and tokens.
@@ -161,7 +169,8 @@ def _edited(rows: DataFrame, edits: DataFrame, tokenizer: str, keep_trees: bool)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         count = PieceCounts(tokenizer)
-        for batch in batches:
+        for batch in blocks(batches):
+            count.prepare(batch.loc[batch["chars"].isna(), "text"].dropna().tolist())
             out, kept = [], []
             for doc, text, chars, tokens, changes in batch.itertuples(index=False):
                 stored = None if chars is None else (np.frombuffer(chars, "<u4"), np.frombuffer(tokens, "<u4"))

@@ -64,12 +64,19 @@ def _sums(lengths: np.ndarray, counts: list[int]) -> np.ndarray:
     return np.add.reduceat(lengths, np.cumsum([0, *counts[:-1]]))
 
 
+def _with_room(values: np.ndarray, size: int) -> np.ndarray:
+    """The same array, or a longer copy where it is shorter than ``size``."""
+    if size <= len(values):
+        return values
+    return np.concatenate([values, np.zeros(max(size, 2 * len(values)) - len(values), values.dtype)])
+
+
 class IdMemory:
     """Token ids of distinct strings, numbered in the order they first come."""
 
     def __init__(self):
         self.index: dict[str, int] = defaultdict(count().__next__)
-        self.bounds = np.zeros(1, np.int64)  # string i has ids[bounds[i]:bounds[i + 1]]
+        self.bounds = np.zeros(1 << 10, np.int64)  # string i has ids[bounds[i]:bounds[i + 1]]
         self.ids = np.zeros(1 << 16, np.uint32)
 
     def rows(self, strings: list[str], learn) -> np.ndarray:
@@ -79,11 +86,11 @@ class IdMemory:
         if len(self.index) > known:
             new = list(islice(reversed(self.index), len(self.index) - known))[::-1]
             ids, lengths = learn(new)
-            used = int(self.bounds[-1])
-            while used + len(ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+            used = int(self.bounds[known])
+            self.ids = _with_room(self.ids, used + len(ids))
             self.ids[used : used + len(ids)] = ids
-            self.bounds = np.concatenate([self.bounds, used + np.cumsum(lengths)])
+            self.bounds = _with_room(self.bounds, len(self.index) + 1)
+            self.bounds[known + 1 : len(self.index) + 1] = used + np.cumsum(lengths)
         return rows
 
 
@@ -156,6 +163,14 @@ class WordEncoder:
     def _cuttable(self, text: str) -> bool:
         return not (_UNSAFE.search(text) or any(c in text for c in (*_CONTROLS, *self.added)))
 
+    def count_all(self, texts: list[str]) -> list[int]:
+        """The number of token ids of every text; meant for many short ones."""
+        if len(texts) < 4:
+            return [len(self._whole(t)) for t in texts]
+        if self._cuttable("\n".join(texts)):
+            return self._block(texts)[1].tolist()
+        return list(map(len, self.encode_all(texts)))
+
     def encode_all(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of every whole text, as unsigned 32-bit integers."""
         out = [np.zeros(0, np.uint32)] * len(texts)
