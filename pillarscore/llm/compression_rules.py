@@ -15,8 +15,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from pillarscore.llm.hashing import mixed
+from pillarscore.session import sized_broadcast
 
 # (bytes from, lowest ratio, highest ratio): compressed by original size.
 # Short texts carry the fixed cost of the format and get no upper limit. These
@@ -32,10 +34,10 @@ BANDS = (
 # Where the bands with limits from labelled documents start, in bytes. Chunks
 # are as long as the texts in the middle of their band.
 FITTED_FROM = (100, 256, 700, 1400, 2800, 5600, 11200, 22400)
-# Limits are set from this many good documents, chosen by a hash of their id,
-# in bands that have at least so many of them.
-GOOD_SAMPLE = 5000
+# Limits are set in bands that have at least so many good documents.
 MIN_GOOD = 30
+# Ratios are counted to so many decimals: few values for any number of documents.
+RATIO_DECIMALS = 5
 # A limit lies this many times as far from the median as the outermost
 # hundredth of the good documents: little below, where repetitive text is close
 # to prose, and more above, where encoded text is far away.
@@ -93,6 +95,10 @@ def _band(size: int, bands: tuple) -> tuple[float, float]:
     return next((low, high) for least, low, high in reversed(bands) if size >= least)
 
 
+def _fails_base(n_words: int, n_repeat_words: int) -> bool:
+    return n_words < MIN_WORDS or 100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words
+
+
 def _judge(text: str | None, compressor, bands: tuple = BANDS) -> tuple:
     data = (text or "").encode("utf-8", "surrogatepass")
     words = data.split()
@@ -101,7 +107,7 @@ def _judge(text: str | None, compressor, bands: tuple = BANDS) -> tuple:
     inner = b"".join(words)
     chars = len(inner.translate(None, _INNER_BYTES))
     symbols = size - len(data.translate(None, b"#*$%&|<>"))
-    failed = n < MIN_WORDS or 100 * repeat > MAX_REPEAT_PERCENT * n
+    failed = _fails_base(n, repeat)
     ratio = len(compressor.compress(data)) / size if size else 0.0
     low, high = _band(size, bands)
     chunk_low, chunk_high = _band(CHUNK_BYTES, bands)
@@ -140,21 +146,39 @@ def quality(text: Column, bands: tuple = BANDS) -> Column:
     return measure(text)
 
 
+@F.pandas_udf(DoubleType())
+def _passing_ratio(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Compressed by original size; null for texts that fail the base rules."""
+    import zstandard
+
+    compressor = zstandard.ZstdCompressor(level=ZSTD_LEVEL)
+
+    def ratio(text: str | None) -> float | None:
+        data = (text or "").encode("utf-8", "surrogatepass")
+        words = data.split()
+        if _fails_base(len(words), _repeat_words(words)):
+            return None
+        return len(compressor.compress(data)) / len(data)
+
+    for batch in texts:
+        yield pd.Series([ratio(t) for t in batch], dtype="float64")
+
+
 def fitted_bands(documents: DataFrame, labels: DataFrame) -> tuple:
-    """Bands with limits from documents whose label has ``quality`` 1.
+    """Bands with limits from all documents whose label has ``quality`` 1.
 
-    Uses a sample of at most 5000 labelled ids, the same in every run. Bands
-    with fewer than 30 good documents get the wide limits of ``BANDS``.
+    Bands with fewer than 30 good documents that pass the base rules get the
+    wide limits of ``BANDS``.
     """
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(GOOD_SAMPLE)
-    rows = documents.select("doc_id", "text").join(F.broadcast(good), "doc_id", "left_semi")
-    rows = rows.select(F.octet_length("text").alias("size"), quality(rows["text"]).alias("q"))
-    # Not a filter: that would measure every text twice.
-    ratio = F.when(~F.col("q.base_failed"), F.col("q.ratio"))
+    rows = documents.select("doc_id", "text").join(sized_broadcast(good), "doc_id", "left_semi")
+    rows = rows.select(F.octet_length("text").alias("size"), _passing_ratio("text").alias("ratio"))
     start = F.greatest(F.lit(0), *(F.when(F.col("size") >= n, n) for n in FITTED_FROM))
-    found = rows.groupBy(start.alias("start")).agg(
-        F.count(ratio).alias("n"), F.percentile(ratio, [0.01, 0.5, 0.99]).alias("ratios")
+    counted = rows.groupBy(start.alias("start"), F.round("ratio", RATIO_DECIMALS).alias("ratio")).agg(
+        F.count("ratio").alias("n")
+    )
+    found = counted.groupBy("start").agg(
+        F.sum("n").alias("n"), F.percentile("ratio", [0.01, 0.5, 0.99], F.col("n")).alias("ratios")
     )
     limits = {r["start"]: r["ratios"] for r in found.collect() if r["n"] >= MIN_GOOD}
     bands = [(0, *_band(0, BANDS))]

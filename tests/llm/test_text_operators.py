@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -127,6 +128,20 @@ def test_fitted_bands_tell_held_out_junk_from_good_texts(spark, data_root):
     assert sum(good) >= 0.99 * len(good) and sum(junk) <= 0.5 * len(junk)
 
 
+def test_limits_come_from_every_good_document(spark):
+    r = random.Random(3)
+    words = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(300)]
+    # Made-up texts, all in one band of lengths.
+    texts = [" ".join(r.choice(words) for _ in range(r.randint(40, 90))) for _ in range(6000)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    labels = documents.selectExpr("doc_id", "1 as quality")
+    compressor = zstandard.ZstdCompressor(level=compression_rules.ZSTD_LEVEL)
+    least, middle, most = np.percentile([len(compressor.compress(t.encode())) / len(t) for t in texts], [1, 50, 99])
+    low, high = middle - 1.3 * (middle - least), middle + 2.0 * (most - middle)
+    limits = {start: ends for start, *ends in compression_rules.fitted_bands(documents, labels)}
+    assert limits[256] == pytest.approx([low, high], abs=3e-5)
+
+
 @pytest.fixture(scope="module")
 def tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
