@@ -18,6 +18,8 @@ from pillarscore.session import durable, sized_broadcast
 
 # Configured checks that meet a team at a time, on average.
 CHECKS_PER_BLOCK = 1000
+# Sheet rows whose copies one task counts.
+ADDRESSES_PER_TASK = 500_000
 
 
 def file_profile(assessments: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -44,7 +46,11 @@ def file_profile(assessments: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 
 def redelivered_files(assessments: DataFrame) -> DataFrame:
-    copies = assessments.groupBy("source_path", "sheet_row").agg(F.count(F.lit(1)).alias("_c"))
+    rows = assessments.select("source_path", "sheet_row")
+    # Addresses compress so well that tasks sized by bytes would hold too many.
+    tasks = 1 + rows.count() // ADDRESSES_PER_TASK
+    rows = rows.repartition(tasks, "source_path", "sheet_row")
+    copies = rows.groupBy("source_path", "sheet_row").agg(F.count(F.lit(1)).alias("_c"))
     per_file = copies.groupBy("source_path").agg(
         F.max("_c").alias("copies"),
         F.sum("_c").alias("rows"),

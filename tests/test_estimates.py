@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from pillarscore.functions import normalize_text
-from pillarscore.operators import classifier, estimates, labels
+from pillarscore.operators import audits, classifier, estimates, labels
 from pillarscore.plans import reports
 from pillarscore.sources.tables import read_table, tag_source
 
@@ -203,3 +203,11 @@ def test_similar_labels_see_childless_configured_indicators(spark):
     rows = spark.createDataFrame([("Logs",)], "indicator string")
     got = [tuple(r) for r in labels.similar_labels(rows, labels.configured_indicators(cfg)).collect()]
     assert got == [("LOGS", "LOGZ", 1, False, True)]
+
+
+def test_redelivered_files_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(audits, "ADDRESSES_PER_TASK", 10)
+    rows = spark.createDataFrame([("a", i % 40) for i in range(60)] + [("b", i) for i in range(30)], "source_path string, sheet_row long")
+    got = audits.redelivered_files(rows)
+    assert [tuple(r) for r in got.collect()] == [("a", 2, 60, 40, 20)]
+    assert "sheet_row#" in (plan := got._jdf.queryExecution().optimizedPlan().toString()) and ", 10" in plan
