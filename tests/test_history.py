@@ -113,3 +113,9 @@ def test_quarantine_reasons(spark, scratch):
 def test_month_is_in_utc(spark):
     row = spark.createDataFrame([(dt.datetime(2026, 2, 1, 0, 30, tzinfo=UTC),)], "t timestamp")
     assert row.select(utc_month("t")).first()[0] == day(2)
+
+
+def test_accepted_rows_are_written_where_they_are_read(spark, scratch):
+    rows = golden.assessments(spark).repartition(3)
+    split = run_quarantine(spark, rows, golden.code_map(spark), golden.pillar_config(spark), scratch)
+    assert len(split.accepted.inputFiles()) == 3
