@@ -44,18 +44,29 @@ def _open(path: str):
     return FileSystem.from_uri(path)
 
 
+def _turned(x: np.ndarray) -> np.ndarray:
+    """Each 64-bit number as a square of 8 by 8 bits, with rows and columns swapped."""
+    for shift, mask in ((7, 0x00AA00AA00AA00AA), (14, 0x0000CCCC0000CCCC), (28, 0x00000000F0F0F0F0)):
+        moved = (x ^ (x >> np.uint64(shift))) & np.uint64(mask)
+        x = x ^ moved ^ (moved << np.uint64(shift))
+    return x
+
+
 def to_planes(ids: np.ndarray, compressor) -> list[bytes]:
     """The 32 compressed bit planes of a block, lowest bit first."""
-    octets = ids.astype("<u4").view(np.uint8).reshape(-1, 4)
-    bits = np.unpackbits(octets, axis=1, bitorder="little")
-    return [compressor.compress(p.tobytes()) for p in np.packbits(bits.T, axis=1)]
+    octets = np.zeros((4, -(-len(ids) // 8) * 8), np.uint8)
+    octets[:, : len(ids)] = ids.astype("<u4").view(np.uint8).reshape(-1, 4).T
+    squares = _turned(octets.view("<u8").byteswap())
+    planes = squares.view(np.uint8).reshape(4, -1, 8).transpose(0, 2, 1).reshape(PLANES, -1)
+    return [compressor.compress(p.tobytes()) for p in planes]
 
 
 def from_planes(planes: list[bytes], decompressor) -> np.ndarray:
     """The ids of a block, followed by up to seven zeros."""
-    rows = np.frombuffer(b"".join(map(decompressor.decompress, planes)), np.uint8).reshape(PLANES, -1)
-    octets = np.packbits(np.unpackbits(rows, axis=1).T, axis=1, bitorder="little")
-    return octets.reshape(-1).view("<u4")
+    rows = np.frombuffer(b"".join(map(decompressor.decompress, planes)), np.uint8).reshape(4, 8, -1)
+    squares = np.ascontiguousarray(rows.transpose(0, 2, 1)).reshape(4, -1).view("<u8")
+    octets = _turned(squares).byteswap().view(np.uint8)
+    return np.ascontiguousarray(octets.T).reshape(-1).view("<u4")
 
 
 class PlaneWriter:

@@ -170,6 +170,15 @@ def test_token_files_give_back_all_ids(documents, empty, tokenizer):
     assert token_planes.token_positions(empty, tokenizer).count() == 0
 
 
+@pytest.mark.parametrize("size", [1, 13, 4096])
+def test_planes_hold_one_bit_of_every_id(size):
+    ids = np.random.default_rng(size).integers(0, 2**32, size, dtype=np.uint32)
+    planes = token_planes.to_planes(ids, zstandard.ZstdCompressor())
+    bits = [np.packbits((ids >> np.uint32(k)).astype(np.uint8) & 1).tobytes() for k in range(32)]
+    assert [zstandard.ZstdDecompressor().decompress(p) for p in planes] == bits
+    assert (token_planes.from_planes(planes, zstandard.ZstdDecompressor())[:size] == ids).all()
+
+
 def test_packed_sequences_are_full_and_gapless(documents, tokenizer):
     rows = cutting_stock.pack(cutting_stock.pieces(documents, tokenizer, length=256), length=256).toPandas()
     assert rows["length"].sum() == rows[rows["start"] == 0]["doc_tokens"].sum()
