@@ -65,7 +65,9 @@ def _owner_part(doc: np.ndarray, bits: int) -> np.ndarray:
     return (mixed(doc.astype(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def _send(bits: int):
+def _send(bits: int, unique: bool):
+    """All shingles and set sizes; where ids are ``unique``, shingles carry no checksum."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in exchange.blocks(batches):
             raw = [(t or "").encode("utf-8", "surrogatepass") for t in batch["text"]]
@@ -74,7 +76,8 @@ def _send(bits: int):
             doc = exchange.ids_of(batch["doc_id"])
             crc = np.array([exchange.checksum(r) for r in raw], np.uint32)
             part, low = exchange.split_keys(np.concatenate(sets), bits)
-            rows = list(exchange.parcels(part, [*low, np.repeat(doc, sizes), np.repeat(crc, sizes)], _SHINGLE))
+            owner = np.repeat(np.zeros_like(crc) if unique else crc, sizes)
+            rows = list(exchange.parcels(part, [*low, np.repeat(doc, sizes), owner], _SHINGLE))
             # The sizes travel along, to meet the shared shingles at the end.
             rows += exchange.parcels(_owner_part(doc, bits), [doc, crc, sizes], _DOCUMENT)
             yield exchange.frame(rows)
@@ -109,23 +112,27 @@ def _least_overlap(n: np.ndarray) -> np.ndarray:
     return -(-n * MIN_PERCENT // 100)
 
 
-def _collect(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+def _collect(unique: bool):
     """One row per document, with its shared shingles in rare-first order."""
-    sent = rows["kind"] == _SHINGLE
-    keys, doc, crc, count = exchange.unpack(list(rows["body"][sent]), _SHARED)
-    order = np.lexsort((keys, count, crc, doc))
-    keys, doc, crc = keys[order], doc[order], crc[order]
-    change = (doc[1:] != doc[:-1]) | (crc[1:] != crc[:-1])
-    first = np.flatnonzero(np.append(True, change)) if len(keys) else np.zeros(0, int)
-    ends = np.append(first[1:], len(keys))
-    at = {(d, c): (a, b) for d, c, a, b in zip(doc[first].tolist(), crc[first].tolist(), first, ends)}
-    out = []
-    for d, c, n in zip(*(x.tolist() for x in exchange.unpack(list(rows["body"][~sent]), _SIZE))):
-        a, b = at.get((d, c), (0, 0))
-        tokens = list(dict.fromkeys(keys[a:b].tolist()))  # rows given twice sent theirs twice
-        linkable = n > 0 and len(tokens) >= _least_overlap(n)
-        out.append((None if d == exchange.NULL_ID else d, c, n, np.array(tokens, np.uint64).tobytes() if linkable else None))
-    return pd.DataFrame(out, columns=["doc_id", "crc", "n", "tokens"]).astype({"doc_id": "Int64"})
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        sent = rows["kind"] == _SHINGLE
+        keys, doc, crc, count = exchange.unpack(list(rows["body"][sent]), _SHARED)
+        order = np.lexsort((keys, count, crc, doc))
+        keys, doc, crc = keys[order], doc[order], crc[order]
+        change = (doc[1:] != doc[:-1]) | (crc[1:] != crc[:-1])
+        first = np.flatnonzero(np.append(True, change)) if len(keys) else np.zeros(0, int)
+        ends = np.append(first[1:], len(keys))
+        at = {(d, c): (a, b) for d, c, a, b in zip(doc[first].tolist(), crc[first].tolist(), first, ends)}
+        out = []
+        for d, c, n in zip(*(x.tolist() for x in exchange.unpack(list(rows["body"][~sent]), _SIZE))):
+            a, b = at.get((d, 0 if unique else c), (0, 0))
+            tokens = list(dict.fromkeys(keys[a:b].tolist()))  # rows given twice sent theirs twice
+            linkable = n > 0 and len(tokens) >= _least_overlap(n)
+            out.append((None if d == exchange.NULL_ID else d, c, n, np.array(tokens, np.uint64).tobytes() if linkable else None))
+        return pd.DataFrame(out, columns=["doc_id", "crc", "n", "tokens"]).astype({"doc_id": "Int64"})
+
+    return run
 
 
 def _postings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -233,9 +240,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     # Sorting takes many times the memory of what it sorts, so ranges are small.
     bits = exchange.range_bits(documents) + 2
-    sent = documents.select("doc_id", "text").mapInPandas(_send(bits), exchange.PARCEL)
+    # A checksum with each shingle takes a third of the shuffled bytes.
+    unique = documents.groupBy("doc_id").count().where("count > 1").isEmpty()
+    sent = documents.select("doc_id", "text").mapInPandas(_send(bits, unique), exchange.PARCEL)
     shared = sent.groupBy("part").applyInPandas(_shared(bits), exchange.PARCEL)
-    found = shared.groupBy("part").applyInPandas(_collect, "doc_id long, crc long, n long, tokens binary")
+    found = shared.groupBy("part").applyInPandas(_collect(unique), "doc_id long, crc long, n long, tokens binary")
     # Equal sets have equal tokens; a set with shingles of its own has no equal.
     equal = F.when(F.octet_length("tokens") == F.col("n") * 8, F.xxhash64("tokens", "n"))
     found = found.withColumn("set", F.coalesce(equal, F.xxhash64("doc_id", "crc", "n")))

@@ -73,6 +73,25 @@ def test_near_duplicates_match_all_pairs(documents, empty):
     assert {r.doc_id for r in kept.collect()} == {i for i, _, c in want if i == c}
 
 
+def test_unique_ids_need_no_checksum_with_each_shingle(documents):
+    rows = documents.where("doc_id is not null").dropDuplicates(["doc_id"])
+    # An id with a second text keeps the checksums, and links nothing new.
+    more = rows.where("doc_id = 7").selectExpr("8L as doc_id", "'only one other text' as text", "set", "n_removed")
+
+    def found(table) -> dict:
+        return {(r.doc_id, r.crc): tuple(r) for r in shingle_join.near_duplicates(table).collect()}
+
+    alone, both = found(rows), found(rows.union(more))
+    assert len(alone) == rows.count() and len(both) == len(alone) + 1
+    assert alone.items() <= both.items()
+    frame = rows.select("doc_id", "text").toPandas()
+    sizes = [
+        sum(len(zlib.compress(b)) for f in shingle_join._send(4, unique)(iter([frame])) for b in f["body"])
+        for unique in (True, False)
+    ]
+    assert sizes[0] < sizes[1]
+
+
 def test_repeated_strings_match_a_scan_of_all_windows(documents, empty):
     rows = sorted(set(invented_texts()), key=lambda r: (r[0] is not None, r[0] or 0))
     seen, want = set(), {}
