@@ -7,17 +7,16 @@ written once, in a folder for each source file that holds
 that its own header names, and no others; beside them stand only the row's
 address and the mark ``repaired``.
 
-Rows are first brought together by source, so that a small file is written by
-one task; rows of a large one are spread over several. That one shuffle feeds a
-write for each distinct set of columns, of which there are few. Both audits
-read the written rows.
+There is one write for each distinct set of columns, of which there are few. It
+picks its files' rows as they are read and brings them together by source, so
+that a small file is written by one task; rows of a large one are spread over
+several. Each row is shuffled once. Both audits read the written rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,24 +53,29 @@ def target_folders(path: str = "source_path") -> dict[str, Column]:
     }
 
 
-def write_with_own_columns(repaired: DataFrame, workbooks: DataFrame, path: str) -> DataFrame:
-    """Write every file's rows with the columns of its header; read all back.
+def write_with_own_columns(rows: DataFrame, lookup: DataFrame, workbooks: DataFrame, path: str) -> DataFrame:
+    """Repair ``rows`` and write each file's with the columns of its header; read all back.
 
     Files that ``workbooks`` does not list keep all columns. In the table read
     back, a column that a file lacks is null on its rows.
     """
-    folders, every = target_folders(), repaired.columns
+    repaired = repair_owners(rows, lookup)
+    every, folders = repaired.columns, target_folders()
     files = file_columns(workbooks, every).transform(durable)
-    sets = {tuple(every)} | {tuple(r["columns"]) for r in files.select("columns").distinct().collect()}
-    own = F.coalesce("_columns", F.array(*[F.lit(c) for c in every]))
-    rows = repaired.join(sized_broadcast(files.withColumnRenamed("columns", "_columns")), "source_path", "left")
-    # Kept on the executors' disks, the shuffled rows serve all writes.
-    rows = rows.withColumns({**folders, "_columns": own}).hint("rebalance", "source").persist(StorageLevel.DISK_ONLY)
-    for i, columns in enumerate(sorted(sets)):
-        chosen = rows.where(F.col("_columns") == F.array(*[F.lit(c) for c in columns]))
-        write_table(chosen.select(*columns, *folders), f"{path}/set-{i}", partition_by=list(folders))
-    rows.unpersist()
-    return repaired.sparkSession.read.schema(repaired.schema).option("recursiveFileLookup", "true").parquet(path)
+    sets = sorted({tuple(every)} | {tuple(r["columns"]) for r in files.select("columns").distinct().collect()})
+    # A file's set is a number and its folders are named once, so rows stay narrow.
+    kinds = F.array(*[F.array(*[F.lit(c) for c in columns]) for columns in sets])
+    files = files.select(
+        "source_path", F.array_position(kinds, F.col("columns")).alias("_set"), *[f.alias(f"_{n}") for n, f in folders.items()]
+    )
+    named = {n: F.coalesce(F.col(f"_{n}"), f) for n, f in folders.items()}
+    placed = rows.join(sized_broadcast(files), "source_path", "left")
+    number = F.coalesce("_set", F.lit(sets.index(tuple(every)) + 1))
+    for i, columns in enumerate(sets):
+        chosen = placed.where(number == i + 1).select(*rows.columns, *[f.alias(n) for n, f in named.items()])
+        chosen = repair_owners(chosen, lookup).select(*columns, *folders).hint("rebalance", "source")
+        write_table(chosen, f"{path}/set-{i}", partition_by=list(folders))
+    return rows.sparkSession.read.schema(repaired.schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 def run_repair_job(
@@ -83,8 +87,7 @@ def run_repair_job(
 ) -> RepairReport:
     require_headers(workbooks, REPAIR_COLUMNS, "repair")
     lookup = publish(spark, prepare_code_map(code_map), f"{output_dir}/lookup")
-    repaired = repair_owners(assessments, lookup)
-    rows = write_with_own_columns(repaired, workbooks, f"{output_dir}/files")
+    rows = write_with_own_columns(assessments, lookup, workbooks, f"{output_dir}/files")
     audit = repair_audit(rows).transform(durable)
     counts = publish(spark, counts_from_audit(audit), f"{output_dir}/repair_counts")
     unmapped = publish(spark, unmapped_from_audit(audit), f"{output_dir}/unmapped_codes")

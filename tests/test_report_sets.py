@@ -77,6 +77,13 @@ def test_repaired_files_have_their_own_columns(spark, scratch):
     assert list(found.values()) == [full, full]
 
 
+def test_repair_keeps_no_second_copy_of_the_rows(spark, scratch, monkeypatch):
+    rows, kept = golden.assessments(spark), []
+    monkeypatch.setattr(type(rows), "persist", lambda df, *level: kept.append(df) or df)
+    out = run_repair_job(spark, rows, golden.workbooks(spark), golden.code_map(spark), scratch).rows
+    assert out.count() == rows.count() and not kept
+
+
 def test_each_request_has_its_report_tables(spark, small_dir, scratch):
     rows, config = read_table(spark, small_dir, "assessments"), read_table(spark, small_dir, "pillar_config")
     directorate = tag_source(rows).first().directorate
