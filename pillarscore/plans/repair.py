@@ -10,7 +10,8 @@ address and the mark ``repaired``.
 There is one write for each distinct set of columns, of which there are few. It
 picks its files' rows as they are read and brings them together by source, so
 that a small file is written by one task; rows of a large one are spread over
-several. Each row is shuffled once. Both audits read the written rows.
+several. Each row is shuffled once. Both audits count the same repaired rows, but
+from the input: a few columns of one table are read faster than very many files.
 """
 
 from __future__ import annotations
@@ -88,7 +89,7 @@ def run_repair_job(
     require_headers(workbooks, REPAIR_COLUMNS, "repair")
     lookup = publish(spark, prepare_code_map(code_map), f"{output_dir}/lookup")
     rows = write_with_own_columns(assessments, lookup, workbooks, f"{output_dir}/files")
-    audit = repair_audit(rows).transform(durable)
+    audit = repair_audit(repair_owners(assessments, lookup)).transform(durable)
     counts = publish(spark, counts_from_audit(audit), f"{output_dir}/repair_counts")
     unmapped = publish(spark, unmapped_from_audit(audit), f"{output_dir}/unmapped_codes")
     return RepairReport(rows=rows, counts=counts, unmapped=unmapped, lookup=lookup)

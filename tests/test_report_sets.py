@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pillarscore.operators.scoring import REPORT_ORDER, flatten_weights
-from pillarscore.plans import score
+from pillarscore.plans import repair, score
 from pillarscore.plans.repair import run_repair_job
 from pillarscore.plans.requests import publish_reports, request_report
 from pillarscore.sources.tables import ASSESSMENT_COLUMNS, read_table, tag_source
@@ -84,6 +84,13 @@ def test_repair_keeps_no_second_copy_of_the_rows(spark, scratch, monkeypatch):
     assert out.count() == rows.count() and not kept
 
 
+def test_audits_need_no_written_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(repair, "write_with_own_columns", lambda rows, *rest: rows.limit(0).withColumn("repaired", F.lit(False)))
+    rows = golden.assessments(spark)
+    report = run_repair_job(spark, rows, golden.workbooks(spark), golden.code_map(spark), scratch)
+    assert report.counts.agg(F.sum("rows")).first()[0] == rows.count()
+
+
 def test_each_request_has_its_report_tables(spark, small_dir, scratch):
     rows, config = read_table(spark, small_dir, "assessments"), read_table(spark, small_dir, "pillar_config")
     directorate = tag_source(rows).first().directorate
