@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from pillarscore.llm.hashing import mixed
+from pillarscore.llm.tokens import forget_encoders
 from pillarscore.session import sized_broadcast
 
 # (bytes from, lowest ratio, highest ratio): compressed by original size.
@@ -138,6 +139,7 @@ def quality(text: Column, bands: tuple = BANDS) -> Column:
     def measure(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         import zstandard
 
+        forget_encoders()
         compressor = zstandard.ZstdCompressor(level=ZSTD_LEVEL)
         names = [c.split()[0] for c in RESULT.split(", ")]
         for batch in texts:
@@ -151,6 +153,7 @@ def _passing_ratio(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """Compressed by original size; null for texts that fail the base rules."""
     import zstandard
 
+    forget_encoders()
     compressor = zstandard.ZstdCompressor(level=ZSTD_LEVEL)
 
     def ratio(text: str | None) -> float | None:

@@ -17,6 +17,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from pillarscore.llm.tokens import forget_encoders
+
 # Documents for each range of keys; ranges are a power of two.
 DOCS_PER_RANGE = 2000
 
@@ -40,6 +42,7 @@ def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
     A single text is never divided.
     """
+    forget_encoders()
     for batch in batches:
         ends = batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
         for _, block in batch.groupby(ends.to_numpy(), sort=False):

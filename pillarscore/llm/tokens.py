@@ -21,6 +21,7 @@ from functools import lru_cache
 from itertools import count, islice
 
 import numpy as np
+import pyarrow as pa
 
 # A space with white space on both sides (or at the end).
 _UNSAFE = re.compile(r" (?<=\s )(?:\s|\Z)")
@@ -193,3 +194,13 @@ class WordEncoder:
 def word_encoder(path: str) -> WordEncoder:
     """The worker's own encoder for a tokenizer file, loaded once."""
     return WordEncoder(path)
+
+
+def forget_encoders() -> None:
+    """Let go of what encoders remember.
+
+    A worker serves one stage after another. Tasks that encode nothing call
+    this first, so that their memory does not come on top of an earlier stage's.
+    """
+    word_encoder.cache_clear()
+    pa.default_memory_pool().release_unused()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pillarscore.llm import benchmark_leaks, chunk_dedup, compression_rules, cutting_stock
-from pillarscore.llm import edit_counts, page_diff, shingle_join, suffix_dedup, token_planes, toxicity_chain
+from pillarscore.llm import edit_counts, exchange, page_diff, shingle_join, suffix_dedup, token_planes, toxicity_chain
 from pillarscore.llm.tokens import word_encoder
 
 SCHEMA = "doc_id long, text string, set string, n_removed string"
@@ -329,3 +329,10 @@ def test_the_end_of_a_text_is_judged(spark):
     got = spark.createDataFrame(rows, "doc_id long, text string").select("doc_id", compression_rules.quality(F.col("text"), bands).alias("q"))
     chunks = {r.doc_id: (r.q.n_chunks, r.q.n_bad_chunks) for r in got.collect()}
     assert chunks == {1: (2, 0), 2: (2, 1), 3: (0, 0), 4: (0, 0)}
+
+
+def test_workers_let_encoders_go_before_other_work():
+    word_encoder(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json").encode_all(["some words"])
+    assert word_encoder.cache_info().currsize
+    assert not list(exchange.blocks(iter([])))
+    assert not word_encoder.cache_info().currsize
