@@ -37,18 +37,23 @@ def range_bits(documents: DataFrame) -> int:
     return max(4, (max(1, documents.count() // DOCS_PER_RANGE) - 1).bit_length())
 
 
-def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def text_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The same rows in frames whose texts are a bounded number of characters.
 
     A single text is never divided.
     """
-    forget_encoders()
     for batch in batches:
         ends = batch["text"].str.len().fillna(0).cumsum() // BLOCK_CHARS
         for _, block in batch.groupby(ends.to_numpy(), sort=False):
             yield block
 
 
+def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``text_blocks`` after letting go of earlier tasks' encoders, to save memory."""
+    forget_encoders()
+    return text_blocks(batches)
+
+
 def ids_of(column: pd.Series) -> np.ndarray:
     """Document ids with nulls as ``NULL_ID``."""
     return np.array([NULL_ID if pd.isna(x) else int(x) for x in column], np.int64)

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pillarscore.llm.exchange import blocks
+from pillarscore.llm.exchange import text_blocks
 from pillarscore.llm.tokens import word_encoder
 from pillarscore.session import fresh_dir, staged
 
@@ -144,7 +144,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, folder: str, end_id:
         from pyspark import TaskContext
 
         encoder, path, writer, docs, tokens = word_encoder(tokenizer), f"{folder}/{uuid.uuid4().hex}.planes", None, 0, 0
-        for batch in blocks(batches):
+        for batch in text_blocks(batches):
             if writer is None:
                 system, name = _open(path)
                 system.create_dir(name.rpartition("/")[0], recursive=True)

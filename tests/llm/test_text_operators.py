@@ -336,3 +336,22 @@ def test_workers_let_encoders_go_before_other_work():
     assert word_encoder.cache_info().currsize
     assert not list(exchange.blocks(iter([])))
     assert not word_encoder.cache_info().currsize
+
+
+def test_workers_keep_their_encoder_for_the_next_task(spark, documents, tokenizer, scratch):
+    def kept_encoders() -> int:
+        """How many encoders the workers had; they have none afterwards."""
+
+        def run(batches):
+            from pillarscore.llm.tokens import forget_encoders, word_encoder
+
+            size = word_encoder.cache_info().currsize
+            forget_encoders()
+            for batch in batches:
+                yield batch.assign(id=size)
+
+        return spark.range(0, 32, 1, 32).mapInPandas(run, "id long").agg(F.sum("id")).first()[0]
+
+    kept_encoders()
+    token_planes.write_token_files(documents, tokenizer, scratch).collect()
+    assert kept_encoders()
